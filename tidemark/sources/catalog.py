@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Tab-delimited text: no header, NULL written as \N, white space kept. A field is quoted
+# only when it must be (an empty string is written "", so it stays apart from NULL).
+TEXT_TABLE_OPTIONS = {"sep": "\t", "header": "false", "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+                      "ignoreTrailingWhiteSpace": "false", "multiLine": "false"}
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -49,8 +55,7 @@ def create_table(spark: SparkSession, name: str, schema: StructType, fmt: str =
     exists = "IF NOT EXISTS " if if_not_exists else ""
     if fmt == "text":
         using = "USING csv"
-        opts = {"sep": sep, "header": "false", "nullValue": null_value, "quote": "\u0000",
-                "escape": "\u0000", "emptyValue": "", "multiLine": "false"}
+        opts = dict(TEXT_TABLE_OPTIONS, sep=sep, nullValue=null_value)
     else:
         using, opts = f"USING {fmt}", {}
     options = ""
@@ -61,6 +66,16 @@ def create_table(spark: SparkSession, name: str, schema: StructType, fmt: str =
     spark.sql(f"CREATE TABLE {exists}{_quote(name)} ({column_ddl(schema, comments)}) {using}{options}{part}{loc}")
 
 
+def write_text_files(df: DataFrame, path: str, sep: str = "\t", null_value: str = "\\N") -> None:
+    """Write rows as Hive-style delimited text files (see ``TEXT_TABLE_OPTIONS``)."""
+    df.write.mode("overwrite").options(**dict(TEXT_TABLE_OPTIONS, sep=sep, nullValue=null_value)).csv(path)
+
+
+def describe(spark: SparkSession, name: str) -> dict[str, str]:
+    """``DESCRIBE TABLE EXTENDED`` as a dict (provider, location, comments per column...)."""
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table: a managed table loses its files, an external one keeps them."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
