@@ -11,6 +11,7 @@ from tidemark.functions.columns import (  # noqa: F401
     epoch_utc_date,
     exact_ratio,
     fill_validity,
+    from_cents,
     inclusive_days,
     lenient_bigint,
     lenient_date,
@@ -18,6 +19,7 @@ from tidemark.functions.columns import (  # noqa: F401
     line_amount,
     parse_local_number,
     strip_spaces,
+    to_cents,
     valid_date_text,
     whole_seconds,
 )

@@ -136,6 +136,21 @@ def discounted_revenue(amount: Column | str, percent: Column | str, scale: int =
     return F.round(_col(amount) * factor, scale).cast(f"decimal({precision},{scale})")
 
 
+def to_cents(c: Column | str, scale: int = 2) -> Column:
+    """An exact decimal with ``scale`` places as a whole number of units (bigint).
+
+    Sums of bigint stay in Spark's fast hash aggregation, where sums of wide decimals
+    (precision above 18) fall back to sort-based aggregation; the result is exact, and an
+    overflow raises under ANSI mode instead of wrapping.
+    """
+    return (_col(c) * F.lit(10 ** scale)).cast("bigint")
+
+
+def from_cents(c: Column | str, scale: int = 2, precision: int = 15) -> Column:
+    """The inverse of ``to_cents``: whole units back to ``decimal(precision, scale)``."""
+    return (_col(c).cast("decimal(38,0)") / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})")
+
+
 def exact_ratio(num: Column | str, den: Column | str, scale: int = 4, precision: int = 15,
                 input_scale: int = 0) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places, with no double rounding.

@@ -27,18 +27,16 @@ from tidemark.functions import (
     epoch_utc_date,
     exact_ratio,
     fill_validity,
+    from_cents,
     inclusive_days,
     line_amount,
+    to_cents,
 )
 from tidemark.operators.aggregates import distinct_on
-from tidemark.operators.joins import bounded_broadcast
 from tidemark.sources.parquet import read_table
 
 STAR_TABLES = ("retail_sales", "promotions", "products", "categories", "departments", "stores", "shoppers")
 
-# Fixed-size dimensions (promotions, stores, categories) are broadcast when at most this many rows.
-SMALL_DIMENSION_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Star:
@@ -133,16 +131,20 @@ def extend_sales(star: Star, with_shoppers: bool = True, with_stores: bool = Tru
     dimension side, so they are NULL when unmatched. A key with several current rows
     matches each of them. ``potential_revenue = r2(price x quantity)`` and
     ``revenue_with_discount = r2(potential x (1 - discount_percent / 100))``.
+
+    The join strategy is left to Catalyst and adaptive execution: a dimension is broadcast
+    only when its measured size (file statistics, then the runtime size of its shuffle
+    output) is under the broadcast threshold; larger ones (products, shoppers at scale) are
+    sort-merge joined, with skewed keys split by adaptive execution.
     """
     sales = star.sales.where(F.col("promo_id").isNotNull()).select(
         "sale_id", epoch_utc_date("sale_time").alias("sale_date"), "quantity",
         F.col("promo_id").alias("s_promo_id"), F.col("product_id").alias("s_product_id"),
         F.col("customer_id").alias("s_customer_id"), F.col("store_id").alias("s_store_id"))
-    promo = bounded_broadcast(promotion_lookup(star.promotions).select("promo_id", "discount_percent"),
-                              SMALL_DIMENSION_ROWS)
+    promo = promotion_lookup(star.promotions).select("promo_id", "discount_percent")
     prods = current_products(star.products).select(
         "product_id", "price", F.col("category_id").alias("p_category_id"))
-    hier = bounded_broadcast(category_hierarchy(star.categories, star.departments), SMALL_DIMENSION_ROWS)
+    hier = category_hierarchy(star.categories, star.departments)
 
     ext = (sales.join(promo, F.col("s_promo_id") == F.col("promo_id"), "left")
            .join(prods, F.col("s_product_id") == F.col("product_id"), "left")
@@ -154,7 +156,7 @@ def extend_sales(star: Star, with_shoppers: bool = True, with_stores: bool = Tru
         ext = ext.withColumn("customer_id", F.lit(None).cast("bigint")) \
                  .withColumn("loyalty_level", F.lit(None).cast("smallint"))
     if with_stores:
-        stor = bounded_broadcast(current_stores(star.stores).select("store_id", "region"), SMALL_DIMENSION_ROWS)
+        stor = current_stores(star.stores).select("store_id", "region")
         ext = ext.join(stor, F.col("s_store_id") == F.col("store_id"), "left")
     else:
         ext = ext.withColumn("store_id", F.lit(None).cast("bigint")) \
@@ -168,14 +170,14 @@ def extend_sales(star: Star, with_shoppers: bool = True, with_stores: bool = Tru
         discounted_revenue(potential, "discount_percent").alias("revenue_with_discount"))
 
 
-def current_shopper_count(star: Star) -> int:
-    """Distinct customer ids with a current shopper row (one number, for conversion rates)."""
-    return current_shoppers(star.shoppers).agg(F.count_distinct("customer_id")).first()[0]
+def current_shopper_count(star: Star) -> Column:
+    """Distinct customer ids with a current shopper row, as a scalar subquery (run once)."""
+    return current_shoppers(star.shoppers).agg(F.count_distinct("customer_id")).scalar()
 
 
 # --------------------------------------------------------------------------- aggregates
 
-def promo_metrics(ext: DataFrame, shopper_count: int) -> DataFrame:
+def promo_metrics(ext: DataFrame, shopper_count: Column | int) -> DataFrame:
     """Per promotion with sales: totals, daily averages, distinct counts and ratios.
 
     The average of per-day sums over the days that had sales equals the total divided by
@@ -183,23 +185,24 @@ def promo_metrics(ext: DataFrame, shopper_count: int) -> DataFrame:
     """
     g = ext.where(F.col("promo_id").isNotNull()).groupBy("promo_id").agg(
         F.sum("quantity").cast("bigint").alias("total_sales_quantity"),
-        F.sum("revenue_with_discount").alias("revenue_sum"),
-        F.sum("potential_revenue").alias("potential_sum"),
+        F.sum(to_cents("revenue_with_discount")).alias("revenue_cents"),
+        F.sum(to_cents("potential_revenue")).alias("potential_cents"),
         F.count_distinct("customer_id").alias("unique_customers_count"),
         F.count_distinct("product_id").alias("unique_products_count"),
         F.count_distinct("store_id").alias("unique_stores_count"),
         F.count_distinct(F.when(F.col("quantity").isNotNull(), F.col("sale_date"))).alias("quantity_days"),
         F.count_distinct(F.when(F.col("revenue_with_discount").isNotNull(), F.col("sale_date"))).alias("revenue_days"))
+    shoppers = shopper_count if isinstance(shopper_count, Column) else F.lit(shopper_count)
     return g.select(
         "promo_id", "total_sales_quantity",
-        F.col("revenue_sum").cast("decimal(15,2)").alias("total_revenue"),
+        from_cents("revenue_cents").alias("total_revenue"),
         exact_ratio("total_sales_quantity", "quantity_days", 4, 15).alias("avg_daily_sales"),
-        exact_ratio("revenue_sum", "revenue_days", 4, 15, input_scale=2).alias("avg_daily_revenue"),
+        exact_ratio("revenue_cents", F.col("revenue_days") * 100, 4, 15).alias("avg_daily_revenue"),
         F.col("unique_customers_count").cast("bigint").alias("unique_customers_count"),
         F.col("unique_products_count").cast("bigint").alias("unique_products_count"),
         F.col("unique_stores_count").cast("bigint").alias("unique_stores_count"),
-        exact_ratio("unique_customers_count", F.lit(shopper_count), 4, 6).alias("conversion_rate"),
-        exact_ratio("revenue_sum", "potential_sum", 4, 6, input_scale=2).alias("effectiveness_ratio"))
+        exact_ratio("unique_customers_count", shoppers, 4, 6).alias("conversion_rate"),
+        exact_ratio("revenue_cents", "potential_cents", 4, 6).alias("effectiveness_ratio"))
 
 
 def promo_shares(ext: DataFrame, group: list[str], carry: list[str] | None = None) -> DataFrame:
@@ -207,9 +210,11 @@ def promo_shares(ext: DataFrame, group: list[str], carry: list[str] | None = Non
     promotion's quantity. NULL group values form their own group."""
     from tidemark.operators.aggregates import share_of_total
 
+    cents = "revenue_cents" if "revenue_cents" in ext.columns else None
     g = ext.where(F.col("promo_id").isNotNull()).groupBy("promo_id", *group, *(carry or [])).agg(
         F.sum("quantity").cast("bigint").alias("group_sales_quantity"),
-        F.sum("revenue_with_discount").cast("decimal(15,2)").alias("group_revenue"))
+        F.sum(F.col(cents) if cents else to_cents("revenue_with_discount")).alias("group_cents"))
+    g = g.withColumn("group_revenue", from_cents("group_cents")).drop("group_cents")
     return share_of_total(g, ["promo_id"], "group_sales_quantity", "group_sales_ratio")
 
 
@@ -239,7 +244,7 @@ def promo_summary_from_metrics(lookup: DataFrame, metrics: DataFrame) -> DataFra
     out = lookup.select("promo_id", "promo_name", "discount_percent", "start_date", "end_date",
                         "promo_duration_days").join(metrics, "promo_id", "left")
     return out.withColumn("revenue_per_day",
-                          exact_ratio("total_revenue", "promo_duration_days", 4, 15, input_scale=2))
+                          exact_ratio(to_cents("total_revenue"), F.col("promo_duration_days") * 100, 4, 15))
 
 
 SUMMARY_COLUMNS = [
@@ -264,14 +269,36 @@ def grain_key(cols: list[str]) -> Column:
     return F.xxhash64(*parts)
 
 
+def grid_cells(ext: DataFrame) -> DataFrame:
+    """Quantity and revenue per promotion and observed (category, region, loyalty level).
+
+    One partially aggregated pass over the sales; the category, region and loyalty
+    breakdowns, the grid and the promotion totals are all re-aggregations of these cells,
+    whose number is bounded by the dimension cardinalities, not by the sales volume.
+    """
+    return ext.where(F.col("promo_id").isNotNull()).groupBy(
+        "promo_id", "category_id", *_CATEGORY_NAMES, "region", "loyalty_level").agg(
+        F.sum("quantity").alias("quantity"), F.sum(to_cents("revenue_with_discount")).alias("revenue_cents"))
+
+
 def mart_rows(star: Star, as_of: _dt.date, etl_version: int) -> DataFrame:
-    """The mart rows of one calculation day (not yet written)."""
+    """The mart rows of one calculation day (not yet written).
+
+    Two passes over the enriched sales: the distinct-count metrics, and the grid cells from
+    which every breakdown is derived. Both results are small (a few rows per promotion and
+    dimension value), so they are written to the shared work folder: every later branch
+    reads them instead of re-running the star join, and a lost executor costs a re-read,
+    not a recomputation.
+    """
+    from tidemark.sources.parquet import materialize
+
     ext = extend_sales(star)
     lookup = promotion_lookup(star.promotions)
-    metrics = promo_metrics(ext, current_shopper_count(star))
+    metrics = materialize(promo_metrics(ext, current_shopper_count(star)), "mart_metrics")
     summary = promo_summary_from_metrics(lookup, metrics)
-    grid = promo_grid_from_shares(promo_shares(ext, ["category_id"], _CATEGORY_NAMES),
-                                  promo_shares(ext, ["region"]), promo_shares(ext, ["loyalty_level"]),
+    cells = materialize(grid_cells(ext), "mart_cells")
+    grid = promo_grid_from_shares(promo_shares(cells, ["category_id"], _CATEGORY_NAMES),
+                                  promo_shares(cells, ["region"]), promo_shares(cells, ["loyalty_level"]),
                                   lookup)
     rows = grid.join(summary, "promo_id", "inner")
     for m in _MEASURES:
@@ -366,7 +393,7 @@ def top_promotions_by_revenue_query(spark: SparkSession, folder: str, top: int =
 
     star, ext = _ext(spark, folder, with_shoppers=False, with_stores=False)
     rev = ext.where(F.col("promo_id").isNotNull()).groupBy("promo_id").agg(
-        F.sum("revenue_with_discount").cast("decimal(15,2)").alias("total_revenue"))
+        from_cents(F.sum(to_cents("revenue_with_discount"))).alias("total_revenue"))
     names = promotion_lookup(star.promotions).select("promo_id", "promo_name")
     ranked = (rev.where(F.col("total_revenue").isNotNull()).join(names, "promo_id")
               .orderBy(F.col("total_revenue").desc(), F.col("promo_id").asc()).limit(top))
@@ -406,9 +433,9 @@ def load_mart_day(spark: SparkSession, star: Star, table: str, location: str, as
     staged_path = f"{location.rstrip('/')}_staging/{as_of.isoformat()}-{_dt.datetime.now().strftime('%H%M%S%f')}"
     rows.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    dup = staged.groupBy(*GRAIN).count().where("count > 1").limit(1).count() \
-        + staged.groupBy("analysis_id").count().where("count > 1").limit(1).count()
-    if dup:
+    check = staged.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*GRAIN)).alias("grains"),
+                       F.count_distinct("analysis_id").alias("ids")).first()
+    if not check["n"] == check["grains"] == check["ids"]:
         raise ValueError(f"mart grain is not unique for {as_of}; day not published")
     create_table(spark, table, staged.schema, fmt="parquet", location=location,
                  partitioned_by=["calculation_date"],
@@ -501,13 +528,12 @@ def daily_region_sales(star: Star) -> DataFrame:
     pre = star.sales.groupBy(epoch_utc_date("sale_time").alias("sale_date"), "store_id", "product_id").agg(
         F.sum("quantity").alias("q"), F.count(F.lit(1)).alias("n"))
     prods = current_products(star.products).select("product_id", "price")
-    stor = bounded_broadcast(current_stores(star.stores).select(F.col("store_id").alias("st_id"), "region"),
-                             SMALL_DIMENSION_ROWS)
+    stor = current_stores(star.stores).select(F.col("store_id").alias("st_id"), "region")
     joined = (pre.join(prods, "product_id", "left")
               .join(stor, F.col("store_id") == F.col("st_id"), "left"))
     return joined.groupBy("sale_date", "region").agg(
         F.sum("q").cast("bigint").alias("quantity"),
-        F.sum(F.col("price") * F.col("q")).cast("decimal(25,2)").alias("list_revenue"),
+        from_cents(F.sum(to_cents("price") * F.col("q")), precision=25).alias("list_revenue"),
         F.sum("n").cast("bigint").alias("sales_rows"))
 
 

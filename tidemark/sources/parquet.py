@@ -18,3 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {n: read_table(spark, folder, n) for n in names}
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared work root and read it back:
+    one job, lineage cut, and later branches read the files instead of recomputing."""
+    from tidemark.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
