@@ -114,8 +114,8 @@ def test_unpublished_run_is_invisible(spark, tmp_path):
     before = Counter(rows_of(store.history()))
     # A run that wrote its history folders but died before its state row.
     junk = spark.createDataFrame([(9, "x", d(5, 1), d(5, 2), "N")], schema)
-    junk.withColumn("run", junk.id.cast("int")).drop("run").write.parquet(str(tmp_path / "h" / "closed" / "run=2"))
-    junk.write.parquet(str(tmp_path / "h" / "open" / "run=2"))
+    junk.write.parquet(str(tmp_path / "h" / "versions" / "run=2" / "kind=closed"))
+    junk.write.parquet(str(tmp_path / "h" / "versions" / "run=2" / "kind=open"))
     assert store.current_run() == 1
     assert Counter(rows_of(store.history())) == before
     store.load(_source(spark, [(1, "b", d(2, 10))]), d(2, 12))

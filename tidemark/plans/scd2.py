@@ -7,9 +7,9 @@ inclusively, in whole seconds; the open end is 9999-12-31 23:59:59.
 
 Storage (a folder per history, on the shared file system)::
 
-    closed/run=N/   versions closed by run N        (immutable, appended once per run)
-    open/run=N/     every open version after run N  (live rows and tombstones)
-    state/run=N/    one state row: table, mark, run time, counts; written last
+    versions/run=N/kind=closed/   versions closed by run N        (immutable once published)
+    versions/run=N/kind=open/     every open version after run N  (live rows and tombstones)
+    state/run=N/                  one state row: table, mark, run time, counts; written last
 
 A run reads only the previous open set and the source, never the closed history, so its
 cost grows with the number of keys and changes, not with the length of the history. The
@@ -116,45 +116,58 @@ def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mar
     """Plan one load: the versions it closes, the new open set, and its state row.
 
     ``open_rows`` are the open versions before the run, ``source_raw`` the full extract.
-    Keys with no captured change and still present in the source keep their open row
-    untouched; only keys with changes go through the per-key window.
+    The open rows and the source rows are shuffled once, together, by key; every later
+    step (the key's open row, whether the key is still in the source, one change per
+    time, version chaining) is a window on that partitioning, so a run costs one shuffle
+    however many steps it has. A key's rows are its open row plus its rows in one
+    extract, so no window group grows with the data.
     """
     keys = list(spec.keys)
+    tracked = list(spec.tracked)
     source = prepare_source(source_raw, spec)
-    changes = one_change_per_time(capture_increment(source, spec, mark, load_ts).drop("processed_dt"), spec)
-
-    o = open_rows.select(*keys, F.col("effective_from").alias("o_from"), F.col("deleted_flg").alias("o_flg"))
-    eligible = changes.join(o, keys, "left").where(
-        F.col("o_from").isNull()
-        | ((F.col("o_flg") == LIVE) & (F.col(spec.ts) > F.col("o_from")))
-        | (F.lit(revive) & (F.col("o_flg") == DELETED) & (F.col(spec.ts) > F.col("o_from"))))
-    changed_keys = eligible.select(*keys).distinct().withColumn("__changed", F.lit(True))
-    present = source.select(*keys).distinct().withColumn("__present", F.lit(True))
-
-    annotated = open_rows.join(changed_keys, keys, "left").join(present, keys, "left")
-    is_changed = F.col("__changed").isNotNull()
-    is_deleted = ~is_changed & (F.col("deleted_flg") == LIVE) & F.col("__present").isNull()
-    untouched = annotated.where(~is_changed & ~is_deleted).select(*spec.history_columns)
-    deleted = annotated.where(is_deleted).select(*spec.history_columns)
-
-    candidates = annotated.where(is_changed).select(*keys, *spec.tracked, "effective_from", "deleted_flg") \
-        .unionByName(eligible.select(*keys, *spec.tracked, F.col(spec.ts).alias("effective_from"),
-                                     F.lit(LIVE).alias("deleted_flg")))
-    versions = chain_versions(candidates, spec).select(*spec.history_columns)
-    open_end = _lit_ts(OPEN_END_TS)
+    rows = (open_rows.select(*keys, *tracked, "effective_from", "deleted_flg", F.lit(True).alias("is_open"))
+            .unionByName(source.select(*keys, *tracked, F.col(spec.ts).alias("effective_from"),
+                                       F.lit(LIVE).alias("deleted_flg"), F.lit(False).alias("is_open")))
+            .repartition(*keys))
+    by_key = Window.partitionBy(*keys)
+    o_from = F.max(F.when(F.col("is_open"), F.col("effective_from"))).over(by_key)
+    o_flg = F.max(F.when(F.col("is_open"), F.col("deleted_flg"))).over(by_key)
+    present = F.max((~F.col("is_open")).cast("int")).over(by_key) == 1
+    rows = rows.withColumn("o_from", o_from).withColumn("o_flg", o_flg).withColumn("present", present)
+
+    newer = F.col("effective_from") > F.col("o_from")
+    eligible = (~F.col("is_open") & F.col("effective_from").isNotNull() & (F.col("effective_from") > _lit_ts(mark))
+                & (F.col("o_from").isNull() | ((F.col("o_flg") == LIVE) & newer)
+                   | (F.lit(revive) & (F.col("o_flg") == DELETED) & newer)))
+    # One change per key and time: the greatest tracked values (NULL lowest).
+    per_time = Window.partitionBy(*keys, "effective_from").orderBy(
+        F.col("__eligible").desc(), *[F.col(c).desc_nulls_last() for c in tracked])
+    rows = rows.withColumn("__eligible", eligible) \
+        .withColumn("is_change", F.col("__eligible") & (F.row_number().over(per_time) == 1)) \
+        .withColumn("has_change", F.max(F.col("is_change").cast("int")).over(by_key) == 1)
 
-    tombstones = deleted.select(*keys, *spec.tracked, _lit_ts(load_ts).alias("effective_from"),
+    open_end = _lit_ts(OPEN_END_TS)
+    candidates = rows.where((F.col("is_open") & F.col("has_change")) | F.col("is_change"))
+    versions = chain_versions(candidates.select(*keys, *tracked, "effective_from", "deleted_flg"), spec) \
+        .select(*spec.history_columns)
+    kept_open = rows.where(F.col("is_open") & ~F.col("has_change"))
+    is_deleted = (F.col("deleted_flg") == LIVE) & ~F.col("present")
+    untouched = kept_open.where(~is_deleted).select(*keys, *tracked, "effective_from", open_end.alias("effective_to"),
+                                                    "deleted_flg")
+    deleted = kept_open.where(is_deleted)
+    tombstones = deleted.select(*keys, *tracked, _lit_ts(load_ts).alias("effective_from"),
                                 open_end.alias("effective_to"), F.lit(DELETED).alias("deleted_flg"))
-    closed_by_delete = deleted.withColumn("effective_to", _lit_ts(load_ts - ONE_SECOND))
+    closed_by_delete = deleted.select(*keys, *tracked, "effective_from",
+                                      _lit_ts(load_ts - ONE_SECOND).alias("effective_to"), "deleted_flg")
 
     new_open = untouched.unionByName(versions.where(F.col("effective_to") == open_end)).unionByName(tombstones)
     closed = versions.where(F.col("effective_to") != open_end).unionByName(closed_by_delete)
 
     captured = F.col(spec.ts) > _lit_ts(mark)
-    stats = source_raw.select(*keys, *spec.tracked, whole_seconds(spec.ts).alias(spec.ts)).agg(
+    stats = source_raw.select(*keys, *tracked, whole_seconds(spec.ts).alias(spec.ts)).agg(
         F.count(F.when(_any_null(keys), F.lit(1))).alias("rejected_rows"),
         F.count_distinct(F.when(~_any_null(keys) & captured,
-                                F.struct(*keys, *spec.tracked, spec.ts))).alias("captured_rows"),
+                                F.struct(*keys, *tracked, spec.ts))).alias("captured_rows"),
         F.max(F.when(~_any_null(keys) & captured, F.col(spec.ts))).alias("captured_max"))
     state = stats.select(
         F.lit(spec.table_name).alias("table_name"), _lit_ts(load_ts).alias("run_at"),
@@ -180,6 +193,7 @@ class HistoryStore:
         self.root = root.rstrip("/")
         self.spec = spec
         self.history_schema = history_schema
+        self._known: tuple[int, _dt.datetime, _dt.datetime] | None = None
 
     # -- file-system helpers (Hadoop API, so HDFS and object stores work alike)
     def _fs_path(self, path: str):
@@ -216,40 +230,55 @@ class HistoryStore:
     def mark_and_last_load(self, run: int) -> tuple[_dt.datetime, _dt.datetime | None]:
         if run == 0:
             return START_TS, None
+        if self._known is not None and self._known[0] == run:
+            return self._known[1], self._known[2]
         row = self.state(run).select("max_update_dt", "run_at").first()
         return row["max_update_dt"], row["run_at"]
 
+    def _versions(self) -> DataFrame:
+        return self.spark.read.schema(self.history_schema + ", run int, kind string").parquet(f"{self.root}/versions")
+
     def open_rows(self, run: int) -> DataFrame:
         if run == 0:
             return self.spark.createDataFrame([], self.history_schema)
-        return self.spark.read.schema(self.history_schema).parquet(f"{self.root}/open/run={run}")
+        return self._versions().where((F.col("run") == run) & (F.col("kind") == "open")).drop("run", "kind")
 
     def history(self, run: int | None = None) -> DataFrame:
         """The whole history as of a published run: closed versions of runs up to it, plus
-        its open set. Unpublished run folders are never read."""
+        its open set. Unpublished run folders are pruned away, never read."""
         run = self.current_run() if run is None else run
-        open_rows = self.open_rows(run)
         if run == 0:
-            return open_rows
-        closed = (self.spark.read.schema(self.history_schema + ", run int").parquet(f"{self.root}/closed")
-                  .where(F.col("run") <= run).drop("run"))
-        return closed.unionByName(open_rows)
+            return self.open_rows(0)
+        v = self._versions()
+        keep = ((F.col("kind") == "closed") & (F.col("run") <= run)) | ((F.col("kind") == "open") & (F.col("run") == run))
+        return v.where(keep).drop("run", "kind")
 
     def load(self, source_raw: DataFrame, load_ts: _dt.datetime, revive: bool = False) -> int:
         """Run one load and publish it; returns the published run number. A run whose
-        ``load_ts`` is not after the last published one changes nothing."""
+        ``load_ts`` is not after the last published one changes nothing.
+
+        Two jobs: the run's versions (open and closed, one write; a version that would end
+        before it starts fails the job before anything is committed), then its state row,
+        which publishes the run.
+        """
         run = self.current_run()
         mark, last_load = self.mark_and_last_load(run)
         if last_load is not None and load_ts <= last_load:
             return run
         out = scd2_run(self.open_rows(run), source_raw, self.spec, mark, load_ts, revive)
         nxt = run + 1
-        out.closed.write.mode("overwrite").parquet(f"{self.root}/closed/run={nxt}")
-        out.open.write.mode("overwrite").parquet(f"{self.root}/open/run={nxt}")
-        closed = self.spark.read.schema(self.history_schema).parquet(f"{self.root}/closed/run={nxt}")
-        if closed.where(F.col("effective_to") < F.col("effective_from")).limit(1).count():
-            raise ValueError(f"run at {load_ts} would invert a version; not published")
-        out.state.write.mode("overwrite").parquet(f"{self.root}/state/run={nxt}")
+        inverted = F.col("effective_to") < F.col("effective_from")
+        versions = (out.closed.withColumn("kind", F.lit("closed"))
+                    .unionByName(out.open.withColumn("kind", F.lit("open")))
+                    .withColumn("effective_to", F.when(inverted, F.raise_error(
+                        F.lit(f"run at {load_ts} would end a version before it starts; not published")))
+                        .otherwise(F.col("effective_to"))))
+        versions.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/versions/run={nxt}")
+        state = out.state.cache()
+        state.write.mode("overwrite").parquet(f"{self.root}/state/run={nxt}")
+        row = state.select("max_update_dt").first()
+        state.unpersist()
+        self._known = (nxt, row["max_update_dt"], load_ts)
         return nxt
 
 
