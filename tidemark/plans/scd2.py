@@ -82,19 +82,40 @@ def detect_deletes(live_keys: DataFrame, source: DataFrame, keys: Sequence[str])
 
 
 def one_change_per_time(changes: DataFrame, spec: HistorySpec) -> DataFrame:
-    """At equal change times of a key keep only the greatest tracked values (NULL lowest)."""
-    order = [F.col(c).desc_nulls_last() for c in spec.tracked]
-    w = Window.partitionBy(*spec.keys, spec.ts).orderBy(*order)
-    return changes.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    """At equal change times of a key keep only the greatest tracked values (NULL lowest).
+
+    A grouped ``max`` of the tracked values (struct order puts NULL lowest), so it is
+    partially aggregated before the shuffle.
+    """
+    best = F.max(F.struct(*[F.col(c) for c in spec.tracked])).alias("__best")
+    return changes.groupBy(*spec.keys, spec.ts).agg(best).select(
+        *spec.keys, *[F.col("__best")[c].alias(c) for c in spec.tracked], spec.ts)
 
 
-def chain_versions(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+def chain_versions(rows: DataFrame, spec: HistorySpec, balanced: bool = False) -> DataFrame:
     """Turn candidate versions (``effective_from``, tracked values, ``deleted_flg``) into
     versions: per key in time order, drop a row equal (NULL-safely, flag included) to the
-    one before it, then close each row a second before its successor starts."""
+    one before it, then close each row a second before its successor starts.
+
+    ``balanced`` finds the neighbouring rows with ``with_neighbors`` (range-partitioned
+    segments), for inputs where one key may hold a large share of the rows; otherwise a
+    window per key is used, which suits inputs with few rows per key.
+    """
+    compared = [*spec.tracked, "deleted_flg"]
+    if balanced:
+        from tidemark.operators.sequences import with_neighbors
+
+        marked = with_neighbors(rows, spec.keys, ["effective_from"], prev_cols=compared)
+        same = F.lit(True)
+        for c in compared:
+            same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+        kept = marked.where(F.col("is_first") | ~same).select(*rows.columns)
+        nxt = with_neighbors(kept, spec.keys, ["effective_from"], next_cols=["effective_from"])
+        return nxt.withColumn("effective_to", F.coalesce(F.col("next_effective_from") - F.lit(ONE_SECOND),
+                                                         _lit_ts(OPEN_END_TS))).select(*rows.columns, "effective_to")
     w = Window.partitionBy(*spec.keys).orderBy("effective_from")
     same = F.lit(True)
-    for c in (*spec.tracked, "deleted_flg"):
+    for c in compared:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
     first = F.row_number().over(w) == 1
     kept = rows.withColumn("__keep", first | ~same).where("__keep").drop("__keep")
@@ -302,16 +323,18 @@ def history_from_change_log(changes: DataFrame, spec: HistorySpec = HistorySpec(
     source = prepare_source(changes, spec).where(F.col(spec.ts).isNotNull()).distinct()
     rows = one_change_per_time(source, spec).select(
         *spec.keys, *spec.tracked, F.col(spec.ts).alias("effective_from"), F.lit(LIVE).alias("deleted_flg"))
-    return chain_versions(rows, spec).select(*spec.history_columns)
+    return chain_versions(rows, spec, balanced=True).select(*spec.history_columns)
 
 
 def history_violations(history: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     """Per check, the number of keys failing it: overlap, gap, inverted, many_open,
     no_open, bad_flag. A correct history gives 0 everywhere."""
-    w = Window.partitionBy(*spec.keys).orderBy("effective_from", "effective_to")
-    prev_to = F.lag("effective_to").over(w)
+    from tidemark.operators.sequences import with_neighbors
+
+    ordered = with_neighbors(history, spec.keys, ["effective_from", "effective_to"], prev_cols=["effective_to"])
+    prev_to = F.col("prev_effective_to")
     open_end = _lit_ts(OPEN_END_TS)
-    rows = history.select(
+    rows = ordered.select(
         *spec.keys,
         (F.col("effective_from") <= prev_to).alias("overlap"),
         (F.col("effective_from") > prev_to + F.lit(ONE_SECOND)).alias("gap"),
@@ -369,8 +392,8 @@ def key_violation_rows(extracts: DataFrame, at: str = "extract_at", key: str = "
     """Split extract rows into (clean, quarantined) by the same checks."""
     from tidemark.operators.quality import split_violations
 
-    w = Window.partitionBy(at, key)
-    counted = extracts.withColumn("__n", F.count(F.lit(1)).over(w))
+    counts = extracts.groupBy(at, key).agg(F.count(F.lit(1)).alias("__n"))
+    counted = extracts.join(counts, [at, key], "left")
     good, bad = split_violations(counted, {
         "null_id": F.col(key).isNull(),
         "duplicate_key": F.col(key).isNotNull() & (F.col("__n") > 1),
