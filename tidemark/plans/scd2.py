@@ -127,21 +127,32 @@ def chain_versions(rows: DataFrame, spec: HistorySpec, balanced: bool = False) -
 
 @dataclass(frozen=True)
 class RunOutput:
-    closed: DataFrame
-    open: DataFrame
+    """One planned run: every version it writes (``kind`` is ``open`` or ``closed``) and
+    its state row."""
+
+    versions: DataFrame
     state: DataFrame
 
+    @property
+    def closed(self) -> DataFrame:
+        return self.versions.where(F.col("kind") == "closed").drop("kind")
+
+    @property
+    def open(self) -> DataFrame:
+        return self.versions.where(F.col("kind") == "open").drop("kind")
+
 
 def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mark: _dt.datetime,
              load_ts: _dt.datetime, revive: bool = False) -> RunOutput:
-    """Plan one load: the versions it closes, the new open set, and its state row.
+    """Plan one load: the versions it writes and its state row.
 
     ``open_rows`` are the open versions before the run, ``source_raw`` the full extract.
-    The open rows and the source rows are shuffled once, together, by key; every later
-    step (the key's open row, whether the key is still in the source, one change per
-    time, version chaining) is a window on that partitioning, so a run costs one shuffle
-    however many steps it has. A key's rows are its open row plus its rows in one
-    extract, so no window group grows with the data.
+    The open rows and the source rows are shuffled once, together, by key. Every step after
+    that is a window on that partitioning and the plan is a single line, no branches: each
+    key's rows are its open row, its eligible changes (one per time) and, if the key left
+    the source, a tombstone; chaining them gives the untouched, changed and deleted keys'
+    versions alike. A key's rows are its open row plus its rows in one extract, so no
+    window group grows with the data.
     """
     keys = list(spec.keys)
     tracked = list(spec.tracked)
@@ -154,7 +165,7 @@ def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mar
     o_from = F.max(F.when(F.col("is_open"), F.col("effective_from"))).over(by_key)
     o_flg = F.max(F.when(F.col("is_open"), F.col("deleted_flg"))).over(by_key)
     present = F.max((~F.col("is_open")).cast("int")).over(by_key) == 1
-    rows = rows.withColumn("o_from", o_from).withColumn("o_flg", o_flg).withColumn("present", present)
+    rows = rows.select("*", o_from.alias("o_from"), o_flg.alias("o_flg"), present.alias("present"))
 
     newer = F.col("effective_from") > F.col("o_from")
     eligible = (~F.col("is_open") & F.col("effective_from").isNotNull() & (F.col("effective_from") > _lit_ts(mark))
@@ -163,26 +174,23 @@ def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mar
     # One change per key and time: the greatest tracked values (NULL lowest).
     per_time = Window.partitionBy(*keys, "effective_from").orderBy(
         F.col("__eligible").desc(), *[F.col(c).desc_nulls_last() for c in tracked])
-    rows = rows.withColumn("__eligible", eligible) \
-        .withColumn("is_change", F.col("__eligible") & (F.row_number().over(per_time) == 1)) \
-        .withColumn("has_change", F.max(F.col("is_change").cast("int")).over(by_key) == 1)
-
-    open_end = _lit_ts(OPEN_END_TS)
-    candidates = rows.where((F.col("is_open") & F.col("has_change")) | F.col("is_change"))
-    versions = chain_versions(candidates.select(*keys, *tracked, "effective_from", "deleted_flg"), spec) \
-        .select(*spec.history_columns)
-    kept_open = rows.where(F.col("is_open") & ~F.col("has_change"))
-    is_deleted = (F.col("deleted_flg") == LIVE) & ~F.col("present")
-    untouched = kept_open.where(~is_deleted).select(*keys, *tracked, "effective_from", open_end.alias("effective_to"),
-                                                    "deleted_flg")
-    deleted = kept_open.where(is_deleted)
-    tombstones = deleted.select(*keys, *tracked, _lit_ts(load_ts).alias("effective_from"),
-                                open_end.alias("effective_to"), F.lit(DELETED).alias("deleted_flg"))
-    closed_by_delete = deleted.select(*keys, *tracked, "effective_from",
-                                      _lit_ts(load_ts - ONE_SECOND).alias("effective_to"), "deleted_flg")
-
-    new_open = untouched.unionByName(versions.where(F.col("effective_to") == open_end)).unionByName(tombstones)
-    closed = versions.where(F.col("effective_to") != open_end).unionByName(closed_by_delete)
+    rows = rows.withColumn("__eligible", eligible).withColumn(
+        "is_change", F.col("__eligible") & (F.row_number().over(per_time) == 1))
+    rows = rows.withColumn("has_change", F.max(F.col("is_change").cast("int")).over(by_key) == 1)
+
+    # A live key with no change that left the source gets a tombstone after its open row.
+    deleted = F.col("is_open") & ~F.col("has_change") & (F.col("deleted_flg") == LIVE) & ~F.col("present")
+    here = F.struct(*[F.col(c) for c in tracked], F.col("effective_from"), F.col("deleted_flg"))
+    tomb = F.struct(*[F.col(c) for c in tracked], _lit_ts(load_ts).alias("effective_from"),
+                    F.lit(DELETED).alias("deleted_flg"))
+    candidates = rows.where(F.col("is_open") | F.col("is_change")).select(
+        *keys, F.explode(F.when(deleted, F.array(here, tomb)).otherwise(F.array(here))).alias("__v"))
+    candidates = candidates.select(*keys, *[F.col("__v")[c].alias(c) for c in tracked],
+                                   F.col("__v")["effective_from"].alias("effective_from"),
+                                   F.col("__v")["deleted_flg"].alias("deleted_flg"))
+    versions = chain_versions(candidates, spec).select(*spec.history_columns)
+    versions = versions.withColumn(
+        "kind", F.when(F.col("effective_to") == _lit_ts(OPEN_END_TS), F.lit("open")).otherwise(F.lit("closed")))
 
     captured = F.col(spec.ts) > _lit_ts(mark)
     stats = source_raw.select(*keys, *tracked, whole_seconds(spec.ts).alias(spec.ts)).agg(
@@ -194,7 +202,7 @@ def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mar
         F.lit(spec.table_name).alias("table_name"), _lit_ts(load_ts).alias("run_at"),
         F.col("captured_rows").cast("bigint"), F.col("rejected_rows").cast("bigint"),
         F.greatest(F.coalesce(F.col("captured_max"), _lit_ts(mark)), _lit_ts(START_TS)).alias("max_update_dt"))
-    return RunOutput(closed, new_open, state)
+    return RunOutput(versions, state)
 
 
 def _any_null(keys: Sequence[str]) -> Column:
@@ -289,11 +297,9 @@ class HistoryStore:
         out = scd2_run(self.open_rows(run), source_raw, self.spec, mark, load_ts, revive)
         nxt = run + 1
         inverted = F.col("effective_to") < F.col("effective_from")
-        versions = (out.closed.withColumn("kind", F.lit("closed"))
-                    .unionByName(out.open.withColumn("kind", F.lit("open")))
-                    .withColumn("effective_to", F.when(inverted, F.raise_error(
-                        F.lit(f"run at {load_ts} would end a version before it starts; not published")))
-                        .otherwise(F.col("effective_to"))))
+        versions = out.versions.withColumn("effective_to", F.when(inverted, F.raise_error(
+            F.lit(f"run at {load_ts} would end a version before it starts; not published")))
+            .otherwise(F.col("effective_to")))
         versions.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/versions/run={nxt}")
         state = out.state.cache()
         state.write.mode("overwrite").parquet(f"{self.root}/state/run={nxt}")
