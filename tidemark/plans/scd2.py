@@ -68,6 +68,13 @@ def prepare_source(source: DataFrame, spec: HistorySpec) -> DataFrame:
     return source.where(keys_present).select(*spec.keys, *spec.tracked, whole_seconds(spec.ts).alias(spec.ts))
 
 
+def newer_than_mark(raw_ts: str, mark: _dt.datetime) -> Column:
+    """Pushable form of ``whole_seconds(ts) > mark`` for a whole-second mark: a time rounds
+    (halves up) past the mark exactly when it is at least half a second after it. Applied to
+    the raw column, the comparison reaches the Parquet scan as a pushed filter."""
+    return F.col(raw_ts) >= _lit_ts(mark + _dt.timedelta(milliseconds=500))
+
+
 def capture_increment(source: DataFrame, spec: HistorySpec, mark: _dt.datetime, load_ts: _dt.datetime) -> DataFrame:
     """Distinct source rows changed strictly after ``mark`` (NULL times never qualify),
     stamped with ``processed_dt = load_ts``. The mark is a literal, so the comparison is
@@ -451,7 +458,8 @@ def scd2_capture_increment(spark: SparkSession, folder: str,
                            extract_at: _dt.datetime = _dt.datetime(2024, 2, 5, 6),
                            mark: _dt.datetime = _dt.datetime(2024, 2, 1, 6)) -> DataFrame:
     spec = HistorySpec()
-    rows = _extracts(spark, folder).where(F.col("extract_at") == _lit_ts(extract_at))
+    rows = _extracts(spark, folder).where((F.col("extract_at") == _lit_ts(extract_at))
+                                          & newer_than_mark(spec.ts, mark))
     source = rows.select(*spec.keys, *spec.tracked, whole_seconds(spec.ts).alias(spec.ts))
     return capture_increment(source, spec, mark, extract_at)
 
