@@ -122,3 +122,14 @@ def test_golden_promotion_case(spark):
     empty = rows.where("promo_id = 2").collect()
     assert len(empty) == 1 and empty[0]["total_revenue"] is None and empty[0]["category_id"] is None
     assert rows.where(F.col("analysis_id").isNull()).count() == 0
+
+
+def test_approximate_distinct_counts_within_five_percent(spark):
+    folder = data_dir("sf0.01")
+    approx = {r[0]: r[1:] for r in mart.promo_unique_counts_approx_query(spark, folder).collect()}
+    exact = {r[0]: r[1:] for r in mart.promo_totals_query(spark, folder).select(
+        "promo_id", "unique_customers_count", "unique_products_count", "unique_stores_count").collect()}
+    assert set(approx) == set(exact)
+    for promo, counts in exact.items():
+        for est, true in zip(approx[promo], counts):
+            assert (true == 0 and est == 0) or abs(est - true) <= 0.05 * true
