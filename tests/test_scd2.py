@@ -79,8 +79,12 @@ def _source(spark, rows):
     return spark.createDataFrame(rows, "id bigint, val string, update_dt timestamp_ntz")
 
 
+def _jan(day, h, m=0, s=0):
+    return dt.datetime(2024, 1, day, h, m, s)
+
+
 def test_golden_three_days(spark, tmp_path):
-    d = lambda day, h, m=0, s=0: dt.datetime(2024, 1, day, h, m, s)
+    d = _jan
     day1 = [(1, "a", d(1, 10)), (2, None, d(1, 10)), (3, "c", d(1, 10))]
     day2 = [(1, "a", d(2, 10)), (2, "b", d(2, 10))]
     day3 = day2 + [(3, "d", d(3, 10))]
@@ -107,7 +111,7 @@ def test_golden_three_days(spark, tmp_path):
 
 
 def test_unpublished_run_is_invisible(spark, tmp_path):
-    d = lambda day, h: dt.datetime(2024, 1, day, h)
+    d = _jan
     schema = "id bigint, val string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"
     store = scd2.HistoryStore(spark, str(tmp_path / "h"), scd2.HistorySpec(), schema)
     store.load(_source(spark, [(1, "a", d(1, 10))]), d(1, 12))
