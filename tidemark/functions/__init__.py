@@ -17,6 +17,7 @@ from tidemark.functions.columns import (
     lenient_date,
     lenient_int,
     line_amount,
+    ntz_literal,
     parse_local_number,
     strip_spaces,
     to_cents,
@@ -41,6 +42,7 @@ __all__ = [
     "lenient_date",
     "lenient_int",
     "line_amount",
+    "ntz_literal",
     "parse_local_number",
     "strip_spaces",
     "to_cents",

@@ -93,11 +93,18 @@ def epoch_utc_date(c: Column | str) -> Column:
     return F.date_from_unix_date(((c - F.pmod(c, F.lit(86400))) / F.lit(86400)).cast("int"))
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time (independent of the
+    session and process time zones, unlike ``lit`` of a naive datetime)."""
+    return F.expr(f"TIMESTAMP_NTZ'{value:%Y-%m-%d %H:%M:%S.%f}'")
+
+
 def whole_seconds(c: Column | str) -> Column:
     """A ``timestamp_ntz`` rounded to the nearest whole second (halves up)."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), _col(c)) + F.lit(500_000)
+    epoch = ntz_literal(_EPOCH)
+    micros = F.timestamp_diff("MICROSECOND", epoch, _col(c)) + F.lit(500_000)
     seconds = (micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)
-    return F.timestamp_add("SECOND", seconds.cast("bigint"), F.lit(_EPOCH))
+    return F.timestamp_add("SECOND", seconds.cast("bigint"), epoch)
 
 
 def changed(a: Column | str, b: Column | str) -> Column:

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import OPEN_END_TS, START_TS, whole_seconds
+from tidemark.functions import OPEN_END_TS, START_TS, ntz_literal, whole_seconds
 from tidemark.sources.parquet import read_table
 
 LIVE = "N"
@@ -55,7 +55,7 @@ class HistorySpec:
 
 
 def _lit_ts(value: _dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 # --------------------------------------------------------------------------- building blocks
