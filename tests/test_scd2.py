@@ -125,3 +125,11 @@ def test_unpublished_run_is_invisible(spark, tmp_path):
     store.load(_source(spark, [(1, "b", d(2, 10))]), d(2, 12))
     assert store.current_run() == 2
     assert (9, "x", d(5, 1), d(5, 2), "N") not in set(rows_of(store.history()))
+
+
+def test_as_of_matches_brute_force(replays):
+    _, rows, plain, _ = replays
+    want, _ = scd2_brute.replay(rows)
+    t = dt.datetime(2024, 2, 6)
+    expected = Counter((h[0], h[1], h[2]) for h in want if h[2] <= t <= h[3] and h[4] == "N")
+    assert Counter(rows_of(scd2.as_of(plain.history(), t))) == expected

@@ -478,3 +478,17 @@ def latest_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_key_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return key_constraints(_extracts(spark, folder))
+
+
+def as_of(history: DataFrame, instant: _dt.datetime, spec: HistorySpec = HistorySpec()) -> DataFrame:
+    """The live version of each key at ``instant`` (point-in-time view of the history):
+    ``effective_from <= instant <= effective_to`` and not deleted."""
+    t = _lit_ts(instant)
+    return history.where((F.col("effective_from") <= t) & (F.col("effective_to") >= t)
+                         & (F.col("deleted_flg") == LIVE)).select(*spec.keys, *spec.tracked, "effective_from")
+
+
+def scd2_history_as_of(spark: SparkSession, folder: str,
+                       instant: _dt.datetime = _dt.datetime(2024, 2, 6, 0, 0, 0)) -> DataFrame:
+    """The state of the source as the history remembers it at ``instant``."""
+    return as_of(_replayed(spark, folder).history(), instant)

@@ -71,3 +71,12 @@ SELECT COALESCE(substring(patient_phone, 1, 4), '') AS group_value, CAST(COUNT(*
        CAST(4 AS INTEGER) AS columns_written
 FROM ({LAB_SCREENING_SQL}) GROUP BY ALL
 """
+
+LAB_ABNORMAL_RATE_BY_TEST_SQL = _FULL_REPORT_CTE + """
+SELECT analysis_id, analysis_name, CAST(COUNT(*) AS BIGINT) AS results, CAST(COUNT(is_normal) AS BIGINT) AS classified,
+       CAST(COUNT(*) FILTER (WHERE is_normal = FALSE) AS BIGINT) AS abnormal,
+       CAST(CASE WHEN COUNT(is_normal) = 0 THEN NULL
+                 ELSE (2 * COUNT(*) FILTER (WHERE is_normal = FALSE) * 10000 + COUNT(is_normal)) // (2 * COUNT(is_normal))
+            END * 0.0001 AS DECIMAL(6,4)) AS abnormal_share
+FROM full_report GROUP BY ALL
+"""
