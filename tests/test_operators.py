@@ -111,3 +111,14 @@ def test_neighbors_across_segments_match_a_plain_window(spark):
                      F.lead("t").over(w).alias("next_t"), (F.row_number().over(w) == 1).alias("is_first"))
     cols = ["k", "t", "v", "prev_v", "prev_t", "next_t", "is_first"]
     assert sorted(rows_of(got.select(*cols)), key=repr) == sorted(rows_of(want.select(*cols)), key=repr)
+
+
+def test_average_per_period_and_grid(spark):
+    df = spark.createDataFrame([(1, "d1", 2), (1, "d1", 3), (1, "d2", None), (1, "d3", 4), (2, "d1", 1)],
+                               "k int, day string, q int")
+    avg = {r[0]: r[1] for r in aggregates.average_per_period(df, ["k"], "day", ["q"]).collect()}
+    assert avg == {1: 4.5, 2: 1.0}
+    cats = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "k int, c string")
+    regs = spark.createDataFrame([(1, None), (1, "x"), (1, "y"), (2, "x")], "k int, r string")
+    grid = aggregates.dimension_grid([cats, regs], "k")
+    assert grid.where("k = 1").count() == 6 and grid.where("k = 2").count() == 1
