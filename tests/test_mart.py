@@ -133,3 +133,14 @@ def test_approximate_distinct_counts_within_five_percent(spark):
     for promo, counts in exact.items():
         for est, true in zip(approx[promo], counts):
             assert (true == 0 and est == 0) or abs(est - true) <= 0.05 * true
+
+
+def test_violating_keys_listed_per_check(spark):
+    from tidemark.operators.dimensions import violating_keys
+
+    # Made-up versions: key 1 has two current rows, key 2 none, key 3 one version delivered twice.
+    dim = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (2, 1, 0), (3, 1, 1), (3, 1, 1)],
+                                "k bigint, version_number int, is_current int")
+    assert sorted(r[0] for r in violating_keys(dim, "k", "keys_with_several_current").collect()) == [1, 3]
+    assert [r[0] for r in violating_keys(dim, "k", "keys_without_current").collect()] == [2]
+    assert [tuple(r) for r in violating_keys(dim, "k", "repeated_versions").collect()] == [(3, 1)]

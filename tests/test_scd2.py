@@ -133,3 +133,16 @@ def test_as_of_matches_brute_force(replays):
     t = dt.datetime(2024, 2, 6)
     expected = Counter((h[0], h[1], h[2]) for h in want if h[2] <= t <= h[3] and h[4] == "N")
     assert Counter(rows_of(scd2.as_of(plain.history(), t))) == expected
+
+
+def test_constraint_violations_quarantined(spark):
+    folder = data_dir("odd")
+    extracts = spark.read.parquet(f"{folder}/source_extracts.parquet")
+    good, bad = scd2.key_violation_rows(extracts)
+    assert good.count() + bad.count() == extracts.count()
+    counts = scd2.key_constraints(extracts).agg({"null_id": "sum", "long_val": "sum", "null_update_dt": "sum"}).first()
+    failed = bad.selectExpr("explode(failed_checks) AS c").groupBy("c").count().collect()
+    by_check = {r[0]: r[1] for r in failed}
+    assert by_check.get("null_id", 0) == counts["sum(null_id)"]
+    assert by_check.get("long_val", 0) == counts["sum(long_val)"]
+    assert by_check.get("null_update_dt", 0) == counts["sum(null_update_dt)"]

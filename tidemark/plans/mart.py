@@ -420,7 +420,7 @@ def dimension_key_violations(star: Star) -> DataFrame:
 
 def load_mart_day(spark: SparkSession, star: Star, table: str, location: str, as_of: _dt.date,
                   etl_version: int) -> DataFrame:
-    """Load one calculation day into the mart table and return the dimension-key report.
+    """Load one calculation day into the mart table; write and return the dimension-key report.
 
     The table (Parquet, partitioned by ``calculation_date``, at ``location``) is created on
     first use and never dropped. The day's rows are staged as Parquet beside the table, the
@@ -441,7 +441,9 @@ def load_mart_day(spark: SparkSession, star: Star, table: str, location: str, as
                  partitioned_by=["calculation_date"],
                  comments={"analysis_id": "hash of the grain", "calculation_date": "day of calculation"})
     replace_partition(spark, staged.drop("calculation_date"), table, "calculation_date", as_of)
-    return dimension_key_violations(star)
+    report_path = f"{location.rstrip('/')}_reports/dimension_keys/calculation_date={as_of.isoformat()}"
+    dimension_key_violations(star).write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)
 
 
 def promo_mart_daily_load_query(spark: SparkSession, folder: str, as_of: _dt.date = _dt.date(2025, 1, 15),
