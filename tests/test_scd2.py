@@ -146,3 +146,16 @@ def test_constraint_violations_quarantined(spark):
     assert by_check.get("null_id", 0) == counts["sum(null_id)"]
     assert by_check.get("long_val", 0) == counts["sum(long_val)"]
     assert by_check.get("null_update_dt", 0) == counts["sum(null_update_dt)"]
+
+
+def test_compaction_keeps_the_history(replays, spark):
+    folder, _, plain, _ = replays
+    before = Counter(rows_of(plain.history()))
+    through = plain.compact(files=2)
+    assert through == plain.current_run()
+    assert Counter(rows_of(plain.history())) == before
+    extracts = spark.read.parquet(f"{folder}/source_extracts.parquet")
+    later = max(r[0] for r in extracts.select("extract_at").distinct().collect()) + dt.timedelta(days=1)
+    plain.load(extracts.where(extracts.extract_at == extracts.agg({"extract_at": "max"}).first()[0]), later)
+    after = plain.history()
+    assert scd2.history_violations(after).where("failing_keys > 0").count() == 0

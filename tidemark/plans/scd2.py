@@ -10,6 +10,7 @@ Storage (a folder per history, on the shared file system)::
     versions/run=N/kind=closed/   versions closed by run N        (immutable once published)
     versions/run=N/kind=open/     every open version after run N  (live rows and tombstones)
     state/run=N/                  one state row: table, mark, run time, counts; written last
+    compacted/through=N/          optional: every version closed by runs 1..N, rewritten once
 
 A run reads only the previous open set and the source, never the closed history, so its
 cost grows with the number of keys and changes, not with the length of the history. The
@@ -279,15 +280,48 @@ class HistoryStore:
             return self.spark.createDataFrame([], self.history_schema)
         return self._versions().where((F.col("run") == run) & (F.col("kind") == "open")).drop("run", "kind")
 
+    def _compactions(self) -> list[int]:
+        fs, folder = self._fs_path(f"{self.root}/compacted")
+        if not fs.exists(folder):
+            return []
+        done = []
+        for st in fs.listStatus(folder):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("through=") and \
+                    fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(int(name[len("through="):]))
+        return sorted(done)
+
     def history(self, run: int | None = None) -> DataFrame:
         """The whole history as of a published run: closed versions of runs up to it, plus
-        its open set. Unpublished run folders are pruned away, never read."""
+        its open set. Closed versions come from the newest committed compaction not after
+        the run and from the run folders after it; unpublished folders are never read."""
         run = self.current_run() if run is None else run
         if run == 0:
             return self.open_rows(0)
+        through = max([c for c in self._compactions() if c <= run], default=0)
         v = self._versions()
-        keep = ((F.col("kind") == "closed") & (F.col("run") <= run)) | ((F.col("kind") == "open") & (F.col("run") == run))
-        return v.where(keep).drop("run", "kind")
+        keep = (((F.col("kind") == "closed") & (F.col("run") > through) & (F.col("run") <= run))
+                | ((F.col("kind") == "open") & (F.col("run") == run)))
+        out = v.where(keep).drop("run", "kind")
+        if through:
+            compacted = self.spark.read.schema(self.history_schema).parquet(f"{self.root}/compacted/through={through}")
+            out = compacted.unionByName(out)
+        return out
+
+    def compact(self, files: int | None = None) -> int:
+        """Rewrite every version closed by the published runs into one compacted folder,
+        so readers list and open a few files instead of a folder per run. The result is
+        the same rows; the compaction is used once its commit marker exists, and a failed
+        compaction is ignored. Returns the run it covers."""
+        run = self.current_run()
+        if run == 0:
+            return 0
+        closed = self.history(run).where(F.col("effective_to") != _lit_ts(OPEN_END_TS))
+        if files:
+            closed = closed.repartition(files)
+        closed.write.mode("overwrite").parquet(f"{self.root}/compacted/through={run}")
+        return run
 
     def load(self, source_raw: DataFrame, load_ts: _dt.datetime, revive: bool = False) -> int:
         """Run one load and publish it; returns the published run number. A run whose
