@@ -122,3 +122,9 @@ def test_average_per_period_and_grid(spark):
     regs = spark.createDataFrame([(1, None), (1, "x"), (1, "y"), (2, "x")], "k int, r string")
     grid = aggregates.dimension_grid([cats, regs], "k")
     assert grid.where("k = 1").count() == 6 and grid.where("k = 2").count() == 1
+
+
+def test_unique_check_skips_rows_with_null_key_parts(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (1, 2), (1, 2), (2, 2)], "a long, b long")
+    got = {r[0]: r[1] for r in quality.check_constraints(df, {}, {"ab": ["a", "b"]}).collect()}
+    assert got == {"ab": 1}

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 def check_constraints(df: DataFrame, rules: Mapping[str, Column],
                       unique_keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Count rows breaking each rule (a boolean Column, true = violation), plus, for each
-    named key, the number of key values occurring on more than one row.
+    named key, the number of key values occurring on more than one row (rows with a NULL
+    in any key column are not compared, as a SQL ``UNIQUE`` constraint does).
 
     Returns one row per check: ``check_name``, ``violations``.
     """
@@ -26,8 +27,10 @@ def check_constraints(df: DataFrame, rules: Mapping[str, Column],
         stack = ", ".join(f"'{n}', `{n}`" for n in rules)
         parts.append(row_checks.selectExpr(f"stack({len(rules)}, {stack}) AS (check_name, violations)"))
     for name, keys in (unique_keys or {}).items():
-        dup = (df.where(F.coalesce(*[F.col(k).isNotNull() for k in keys]) if keys else F.lit(True))
-               .groupBy(*keys).count().where("count > 1")
+        complete = F.lit(True)
+        for k in keys:
+            complete = complete & F.col(k).isNotNull()
+        dup = (df.where(complete).groupBy(*keys).count().where("count > 1")
                .agg(F.count(F.lit(1)).alias("violations"))
                .select(F.lit(name).alias("check_name"), "violations"))
         parts.append(dup)
