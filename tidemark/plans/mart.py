@@ -207,14 +207,21 @@ def promo_metrics(ext: DataFrame, shopper_count: Column | int) -> DataFrame:
 
 def promo_shares(ext: DataFrame, group: list[str], carry: list[str] | None = None) -> DataFrame:
     """Per promotion and group: quantity, revenue, and the group's r4 share of the
-    promotion's quantity. NULL group values form their own group."""
+    promotion's quantity, from enriched sales. NULL group values form their own group."""
+    cells = ext.where(F.col("promo_id").isNotNull()).select(
+        "promo_id", *group, *(carry or []), "quantity", to_cents("revenue_with_discount").alias("revenue_cents"))
+    return shares_from_cells(cells, group, carry)
+
+
+def shares_from_cells(cells: DataFrame, group: list[str], carry: list[str] | None = None) -> DataFrame:
+    """The same breakdown from rows carrying ``quantity`` and ``revenue_cents`` (sales or
+    pre-aggregated grid cells): sums are re-aggregated, and the share is taken over the
+    promotion's total by a window over the (already small) grouped rows."""
     from tidemark.operators.aggregates import share_of_total
 
-    cents = "revenue_cents" if "revenue_cents" in ext.columns else None
-    g = ext.where(F.col("promo_id").isNotNull()).groupBy("promo_id", *group, *(carry or [])).agg(
+    g = cells.groupBy("promo_id", *group, *(carry or [])).agg(
         F.sum("quantity").cast("bigint").alias("group_sales_quantity"),
-        F.sum(F.col(cents) if cents else to_cents("revenue_with_discount")).alias("group_cents"))
-    g = g.withColumn("group_revenue", from_cents("group_cents")).drop("group_cents")
+        from_cents(F.sum("revenue_cents")).alias("group_revenue"))
     return share_of_total(g, ["promo_id"], "group_sales_quantity", "group_sales_ratio")
 
 
@@ -297,8 +304,8 @@ def mart_rows(star: Star, as_of: _dt.date, etl_version: int) -> DataFrame:
     metrics = materialize(promo_metrics(ext, current_shopper_count(star)), "mart_metrics")
     summary = promo_summary_from_metrics(lookup, metrics)
     cells = materialize(grid_cells(ext), "mart_cells")
-    grid = promo_grid_from_shares(promo_shares(cells, ["category_id"], _CATEGORY_NAMES),
-                                  promo_shares(cells, ["region"]), promo_shares(cells, ["loyalty_level"]),
+    grid = promo_grid_from_shares(shares_from_cells(cells, ["category_id"], _CATEGORY_NAMES),
+                                  shares_from_cells(cells, ["region"]), shares_from_cells(cells, ["loyalty_level"]),
                                   lookup)
     rows = grid.join(summary, "promo_id", "inner")
     for m in _MEASURES:
@@ -363,9 +370,12 @@ def promo_shares_by_loyalty_query(spark: SparkSession, folder: str) -> DataFrame
 
 
 def promo_grid_query(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.sources.parquet import materialize
+
     star, ext = _ext(spark, folder)
-    grid = promo_grid_from_shares(promo_shares(ext, ["category_id"], _CATEGORY_NAMES),
-                                  promo_shares(ext, ["region"]), promo_shares(ext, ["loyalty_level"]),
+    cells = materialize(grid_cells(ext), "grid_cells")
+    grid = promo_grid_from_shares(shares_from_cells(cells, ["category_id"], _CATEGORY_NAMES),
+                                  shares_from_cells(cells, ["region"]), shares_from_cells(cells, ["loyalty_level"]),
                                   promotion_lookup(star.promotions))
     return grid.select("promo_id", "category_id", "region", "loyalty_level", *_CATEGORY_NAMES)
 
