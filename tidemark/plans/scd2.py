@@ -125,10 +125,10 @@ def chain_versions(rows: DataFrame, spec: HistorySpec, balanced: bool = False) -
     same = F.lit(True)
     for c in compared:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.row_number().over(w) == 1
-    kept = rows.withColumn("__keep", first | ~same).where("__keep").drop("__keep")
+    keep = (F.row_number().over(w) == 1) | ~same
+    kept = rows.withColumn("__keep", keep).where("__keep")
     nxt = F.lead("effective_from").over(w)
-    return kept.withColumn("effective_to", F.coalesce(nxt - F.lit(ONE_SECOND), _lit_ts(OPEN_END_TS)))
+    return kept.select(*rows.columns, F.coalesce(nxt - F.lit(ONE_SECOND), _lit_ts(OPEN_END_TS)).alias("effective_to"))
 
 
 # --------------------------------------------------------------------------- one run
@@ -173,17 +173,14 @@ def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mar
     o_from = F.max(F.when(F.col("is_open"), F.col("effective_from"))).over(by_key)
     o_flg = F.max(F.when(F.col("is_open"), F.col("deleted_flg"))).over(by_key)
     present = F.max((~F.col("is_open")).cast("int")).over(by_key) == 1
-    rows = rows.select("*", o_from.alias("o_from"), o_flg.alias("o_flg"), present.alias("present"))
-
-    newer = F.col("effective_from") > F.col("o_from")
+    newer = F.col("effective_from") > o_from
     eligible = (~F.col("is_open") & F.col("effective_from").isNotNull() & (F.col("effective_from") > _lit_ts(mark))
-                & (F.col("o_from").isNull() | ((F.col("o_flg") == LIVE) & newer)
-                   | (F.lit(revive) & (F.col("o_flg") == DELETED) & newer)))
+                & (o_from.isNull() | ((o_flg == LIVE) & newer) | (F.lit(revive) & (o_flg == DELETED) & newer)))
+    rows = rows.select("*", eligible.alias("__eligible"), present.alias("present"))
     # One change per key and time: the greatest tracked values (NULL lowest).
     per_time = Window.partitionBy(*keys, "effective_from").orderBy(
         F.col("__eligible").desc(), *[F.col(c).desc_nulls_last() for c in tracked])
-    rows = rows.withColumn("__eligible", eligible).withColumn(
-        "is_change", F.col("__eligible") & (F.row_number().over(per_time) == 1))
+    rows = rows.withColumn("is_change", F.col("__eligible") & (F.row_number().over(per_time) == 1))
     rows = rows.withColumn("has_change", F.max(F.col("is_change").cast("int")).over(by_key) == 1)
 
     # A live key with no change that left the source gets a tombstone after its open row.
@@ -191,14 +188,14 @@ def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mar
     here = F.struct(*[F.col(c) for c in tracked], F.col("effective_from"), F.col("deleted_flg"))
     tomb = F.struct(*[F.col(c) for c in tracked], _lit_ts(load_ts).alias("effective_from"),
                     F.lit(DELETED).alias("deleted_flg"))
-    candidates = rows.where(F.col("is_open") | F.col("is_change")).select(
-        *keys, F.explode(F.when(deleted, F.array(here, tomb)).otherwise(F.array(here))).alias("__v"))
-    candidates = candidates.select(*keys, *[F.col("__v")[c].alias(c) for c in tracked],
-                                   F.col("__v")["effective_from"].alias("effective_from"),
-                                   F.col("__v")["deleted_flg"].alias("deleted_flg"))
-    versions = chain_versions(candidates, spec).select(*spec.history_columns)
-    versions = versions.withColumn(
-        "kind", F.when(F.col("effective_to") == _lit_ts(OPEN_END_TS), F.lit("open")).otherwise(F.lit("closed")))
+    exploded = rows.select(*keys, "is_open", "is_change",
+                           F.explode(F.when(deleted, F.array(here, tomb)).otherwise(F.array(here))).alias("__v"))
+    candidates = exploded.where(F.col("is_open") | F.col("is_change")).select(
+        *keys, *[F.col("__v")[c].alias(c) for c in tracked],
+        F.col("__v")["effective_from"].alias("effective_from"), F.col("__v")["deleted_flg"].alias("deleted_flg"))
+    chained = chain_versions(candidates, spec)
+    versions = chained.select(*spec.history_columns, F.when(
+        F.col("effective_to") == _lit_ts(OPEN_END_TS), F.lit("open")).otherwise(F.lit("closed")).alias("kind"))
 
     captured = F.col(spec.ts) > _lit_ts(mark)
     stats = source_raw.select(*keys, *tracked, whole_seconds(spec.ts).alias(spec.ts)).agg(
