@@ -159,3 +159,14 @@ def test_compaction_keeps_the_history(replays, spark):
     plain.load(extracts.where(extracts.extract_at == extracts.agg({"extract_at": "max"}).first()[0]), later)
     after = plain.history()
     assert scd2.history_violations(after).where("failing_keys > 0").count() == 0
+
+
+def test_init_publishes_the_starting_state(spark, tmp_path):
+    schema = "id bigint, val string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"
+    store = scd2.HistoryStore(spark, str(tmp_path / "h"), scd2.HistorySpec(), schema)
+    store.init()
+    assert store.current_run() == 0
+    assert store.state(0).first()["max_update_dt"] == dt.datetime(1900, 1, 1)
+    assert store.history().count() == 0
+    store.load(_source(spark, [(1, "a", _jan(1, 10))]), _jan(1, 12))
+    assert store.current_run() == 1 and store.state_log().count() == 1

@@ -255,9 +255,19 @@ class HistoryStore:
         run = self.current_run() if run is None else run
         return self.spark.read.parquet(f"{self.root}/state/run={run}")
 
+    def init(self) -> None:
+        """Publish the starting state: no history and a mark of 1900-01-01 (run 0). Loads
+        work without it; it makes the state table exist before the first load."""
+        if self.published_runs():
+            return
+        self.spark.createDataFrame(
+            [(self.spec.table_name, None, 0, 0, START_TS)],
+            "table_name string, run_at timestamp_ntz, captured_rows bigint, rejected_rows bigint, "
+            "max_update_dt timestamp_ntz").write.mode("overwrite").parquet(f"{self.root}/state/run=0")
+
     def state_log(self) -> DataFrame:
-        """Every published state row, one per run."""
-        runs = self.published_runs()
+        """Every published state row of a load, one per run."""
+        runs = [r for r in self.published_runs() if r > 0]
         paths = [f"{self.root}/state/run={r}" for r in runs]
         return self.spark.read.parquet(*paths)
 
