@@ -13,6 +13,7 @@ from tidemark.operators.conform import bounded_text, conform, current_rows, stam
 
 
 def test_conform_strict_and_lenient(spark):
+    # Made-up raw texts, one row deliberately invalid.
     raw = spark.createDataFrame([("12.7", "2024-01-31", "3.14159"), ("x", "2024-02-30", None)],
                                 "a string, d string, p string")
     lenient = conform(raw, "a bigint, d date, p decimal(6,2)", strict=False)

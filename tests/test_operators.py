@@ -21,6 +21,7 @@ from tidemark.operators import aggregates, joins, layout, quality
 
 
 def test_lenient_typing(spark):
+    # Made-up salary and number texts, junk included on purpose.
     df = spark.createDataFrame([(" 7581.3 ",), ("-12.9",), ("",), ("n/a",), (None,), ("99999999999999999999999",),
                                 ("1e3",), ("\t42\n",)], "s string")
     got = [r[0] for r in df.select(lenient_bigint("s")).collect()]
@@ -32,6 +33,7 @@ def test_lenient_typing(spark):
 
 
 def test_dates_and_numbers(spark):
+    # Made-up dates and localised numbers, some deliberately invalid.
     df = spark.createDataFrame([("2024-02-29", "1\u00a0200,5"), ("1990-02-30", "3,3"), ("2024-1-5", "<0,1"),
                                 (None, " 5.40 "), ("2024-13-01", "1 200,5")], "d string, n string")
     got = [(r[0], None if r[1] is None else round(r[1], 3)) for r in
@@ -82,6 +84,7 @@ def test_flag_count_ignores_null_flags(spark):
 
 
 def test_constraints_and_quarantine(spark):
+    # Made-up rows breaking the checks on purpose.
     df = spark.createDataFrame([(1, "ok"), (1, "x" * 60), (None, "y")], "id long, v string")
     checks = {r[0]: r[1] for r in quality.check_constraints(
         df, {"null_id": F.col("id").isNull(), "long_v": F.length("v") > 50}, {"id": ["id"]}).collect()}
