@@ -495,35 +495,38 @@ def sales_distinct_rows_query(spark: SparkSession, folder: str) -> DataFrame:
 def sales_quality_counts(star: Star) -> DataFrame:
     """One row of data-quality counts for the sales fact.
 
-    The fact is first collapsed to its distinct rows with a multiplicity, so the key
-    lookups run over distinct rows only; every count is then a weighted sum.
+    Row-level counts come from one pass over the fact. Each unknown-key count groups the
+    fact by that key first (one column read, partially aggregated, so only one row per key
+    value is shuffled), then anti-joins the dimension's keys; only the exact repeat count
+    needs a shuffle of whole rows. The parts are combined as scalar subqueries.
     """
     sales = star.sales
-    cols = sales.columns
-    rows = sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    for dim, key in ((star.products, "product_id"), (star.stores, "store_id"),
-                     (star.shoppers, "customer_id"), (star.promotions, "promo_id")):
-        keys = dim.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
-        rows = rows.join(keys, key, "left")
-
-    def weighted(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
-
-    def unknown(key: str) -> Column:
-        return weighted(F.col(key).isNotNull() & F.col(f"known_{key}").isNull())
-
-    return rows.agg(
-        weighted(F.lit(True)).alias("rows"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
-        weighted(F.col("product_id").isNull()).alias("null_product"),
-        weighted(F.col("customer_id").isNull()).alias("null_customer"),
-        weighted(F.col("promo_id").isNull()).alias("null_promo"),
-        weighted(F.col("quantity").isNull()).alias("null_quantity"),
-        unknown("product_id").alias("unknown_product"),
-        unknown("store_id").alias("unknown_store"),
-        unknown("customer_id").alias("unknown_customer"),
-        unknown("promo_id").alias("unknown_promo"),
-        weighted(F.col("quantity") <= 0).alias("nonpositive_quantity"))
+
+    def unknown(dim: DataFrame, key: str) -> Column:
+        per_key = sales.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        missing = per_key.join(dim.select(key).distinct(), key, "left_anti")
+        return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
+
+    repeats = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("n")) \
+        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")).scalar()
+
+    def count(cond: Column) -> Column:
+        return F.count(F.when(cond, F.lit(1))).cast("bigint")
+
+    base = sales.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        count(F.col("product_id").isNull()).alias("null_product"),
+        count(F.col("customer_id").isNull()).alias("null_customer"),
+        count(F.col("promo_id").isNull()).alias("null_promo"),
+        count(F.col("quantity").isNull()).alias("null_quantity"),
+        count(F.col("quantity") <= 0).alias("nonpositive_quantity"))
+    return base.select(
+        "rows", repeats.alias("repeated_rows"), "null_product", "null_customer", "null_promo", "null_quantity",
+        unknown(star.products, "product_id").alias("unknown_product"),
+        unknown(star.stores, "store_id").alias("unknown_store"),
+        unknown(star.shoppers, "customer_id").alias("unknown_customer"),
+        unknown(star.promotions, "promo_id").alias("unknown_promo"),
+        "nonpositive_quantity")
 
 
 def sales_quality_counts_query(spark: SparkSession, folder: str) -> DataFrame:
