@@ -292,16 +292,16 @@ def mart_rows(star: Star, as_of: _dt.date, etl_version: int) -> DataFrame:
     """The mart rows of one calculation day (not yet written).
 
     Two passes over the enriched sales: the distinct-count metrics, and the grid cells from
-    which every breakdown is derived. Both results are small (a few rows per promotion and
-    dimension value), so they are written to the shared work folder: every later branch
-    reads them instead of re-running the star join, and a lost executor costs a re-read,
-    not a recomputation.
+    which every breakdown is derived. The cells are small (a few rows per promotion and
+    dimension value) and feed four branches, so they are written to the shared work folder
+    once: every branch reads them instead of re-running the star join, and a lost executor
+    costs a re-read, not a recomputation.
     """
     from tidemark.sources.parquet import materialize
 
     ext = extend_sales(star)
     lookup = promotion_lookup(star.promotions)
-    metrics = materialize(promo_metrics(ext, current_shopper_count(star)), "mart_metrics")
+    metrics = promo_metrics(ext, current_shopper_count(star))
     summary = promo_summary_from_metrics(lookup, metrics)
     cells = materialize(grid_cells(ext), "mart_cells")
     grid = promo_grid_from_shares(shares_from_cells(cells, ["category_id"], _CATEGORY_NAMES),
