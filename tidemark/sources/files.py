@@ -35,7 +35,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
                     files: int | None = None, mode: str = "overwrite") -> None:
     """Write delimited text: one file per partition, or ``files`` files (merged without a
-    shuffle when reducing the count)."""
+    shuffle when reducing the count). NULL is written as an empty field, so an empty string
+    reads back as NULL; use the text tables of ``catalog`` when the two must stay apart."""
     out = df.coalesce(files) if files else df
     out.write.mode(mode).options(**_KEEP_SPACES).option("sep", sep).option("header", str(header).lower()).csv(path)
 
