@@ -131,3 +131,17 @@ def test_unique_check_skips_rows_with_null_key_parts(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, 2), (1, 2), (2, 2)], "a long, b long")
     got = {r[0]: r[1] for r in quality.check_constraints(df, {}, {"ab": ["a", "b"]}).collect()}
     assert got == {"ab": 1}
+
+
+def test_neighbors_with_a_composite_key(spark):
+    from pyspark.sql import Window
+
+    from tidemark.operators.sequences import with_neighbors
+
+    rows = [(a, b, t, f"v{(a + len(b) + t) % 3}") for a in (1, 2) for b in ("x", "yy") for t in range(0, 300, 2)]
+    df = spark.createDataFrame(rows, "a long, b string, t long, v string")
+    got = with_neighbors(df, ["a", "b"], ["t"], prev_cols=["v"], next_cols=["t"], partitions=9)
+    w = Window.partitionBy("a", "b").orderBy("t")
+    want = df.select("a", "b", "t", F.lag("v").over(w).alias("prev_v"), F.lead("t").over(w).alias("next_t"))
+    cols = ["a", "b", "t", "prev_v", "next_t"]
+    assert sorted(rows_of(got.select(*cols)), key=repr) == sorted(rows_of(want.select(*cols)), key=repr)
