@@ -71,12 +71,13 @@ def bands(lines: list[bytes]) -> np.ndarray:
     least = least.reshape(len(lines), parts)
     # A part without a shingle borrows from another one, tried in the same order for all lines.
     filled = least.copy()
-    for attempt in range(1, 400):
-        rows, columns = np.nonzero(filled == empty)
-        if not len(rows):
-            break
-        source = (columns * 31 + attempt * 17 + (columns * attempt) % 7) % parts
-        filled[rows, columns] = least[rows, source]
+    rows, columns = np.nonzero(filled == empty)
+    attempt = 0
+    while len(rows):
+        attempt += 1
+        found = least[rows, (columns * 31 + attempt * 17 + (columns * attempt) % 7) % parts]
+        filled[rows, columns] = found
+        rows, columns = rows[found == empty], columns[found == empty]
     grouped = filled.reshape(len(lines), BANDS, BAND_ROWS)
     out = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(lines), BANDS)) * _MIX2
     for k in range(BAND_ROWS):

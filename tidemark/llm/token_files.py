@@ -178,4 +178,4 @@ def read_token_files(spark: SparkSession, folder: str, wanted: Iterable[int] | N
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"][:len(columns)])
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return files.repartition("file").mapInArrow(read, schema)
+    return files.repartition(max(1, manifest.count()), "file").mapInArrow(read, schema)

@@ -156,7 +156,7 @@ def read_records(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                     if rows:
                         yield batch_of(rows)
 
-    return archives.select("file").repartition("file").mapInArrow(read, RECORD)
+    return archives.select("file").repartition(max(1, archives.count()), "file").mapInArrow(read, RECORD)
 
 
 def captures(records: DataFrame) -> DataFrame:
