@@ -1,7 +1,8 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Documents are read as passages of ``PASSAGE`` words that overlap by half, in TF-IDF weights over
-the words of the benchmark. Other words cannot bring a passage nearer to an item. A randomised
+the words of the benchmark that are not too frequent. Other words hardly bring a passage nearer to
+an item; the final check reads all words. A randomised
 singular value decomposition of all passages gives every word a place in a latent space: each
 partition multiplies its passages with a random matrix and back, the products are summed, and
 the decomposition of their sum needs one row per benchmark word. Passages near an item by cosine
@@ -37,6 +38,8 @@ from tidemark.llm.scratch import Scratch
 PASSAGE = 32
 STEP = PASSAGE // 2
 DIMENSIONS = 96
+TERM_BYTES = 16 << 20
+LEAST_WORDS = 8  # of an item, however frequent they are
 BLOCK = 256  # words whose rows of a partial product travel together
 _TO_WORDS = {c: 32 for c in range(128) if not chr(c).isalnum()}
 
@@ -49,7 +52,7 @@ def words_of(text: str) -> list[str]:
 @dataclass
 class Item:
     item_id: int | None
-    terms: list[int]
+    terms: np.ndarray
     answer: list[int]
 
 
@@ -82,45 +85,50 @@ class _Steps:
     n: int
 
     @classmethod
-    def of(cls, column: pa.Array) -> _Steps:
+    def of(cls, column: pa.Array, used: np.ndarray) -> _Steps:
+        """``used`` says of each word whether it is kept."""
         docs = [np.frombuffer(x, np.uint32) for x in column.to_pylist()]
         sizes = np.fromiter(map(len, docs), np.int64, len(docs))
         steps = -(-sizes // STEP)
         first = np.cumsum(steps) - steps
         every = np.concatenate(docs)
-        within = np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        step = np.repeat(first, sizes) + within // STEP
-        known = every > 0
-        return cls(docs, every[known].astype(np.int64), step[known], first, int(steps.sum()))
-
-    def sums(self, vectors: np.ndarray) -> np.ndarray:
-        """Sum of the words' vectors in each step."""
-        out = np.zeros((self.n, vectors.shape[1]), np.float32)
-        if len(self.terms):
-            starts = np.flatnonzero(np.append(True, self.step[1:] != self.step[:-1]))
-            out[self.step[starts]] = np.add.reduceat(vectors[self.terms], starts, axis=0)
-        return out
-
-    def passages(self, sums: np.ndarray) -> np.ndarray:
-        """Each step together with the next one of its document."""
-        out = sums.copy()
-        joins = np.ones(self.n, bool)
-        joins[self.first[self.first > 0] - 1] = False
-        joins[-1:] = False
-        at = np.flatnonzero(joins)
-        out[at] += sums[at + 1]
-        return out
+        at = np.flatnonzero(used[every])
+        begin = np.cumsum(sizes) - sizes
+        doc = np.searchsorted(begin, at, "right") - 1
+        return cls(docs, every[at].astype(np.int64), first[doc] + (at - begin[doc]) // STEP, first, int(steps.sum()))
+
+    def sums(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The steps that have any word, and the sums of their words' vectors."""
+        starts = np.flatnonzero(np.append(True, self.step[1:] != self.step[:-1]))
+        sizes = np.diff(np.append(starts, len(self.terms)))
+        out = vectors[self.terms[starts]]
+        # All steps take their second word, then their third, and so on: there are few in each.
+        for k in range(1, STEP):
+            rows = np.flatnonzero(sizes > k)
+            out[rows] += vectors[self.terms[starts[rows] + k]]
+        return self.step[starts], out
+
+    def passages(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first steps of all passages that have any word, and the passages' vectors."""
+        steps, sums = self.sums(vectors)
+        # A step belongs to the passage that it begins and, but for a document's first, to the one before.
+        later = ~np.isin(steps, self.first)
+        begin = np.union1d(steps, steps[later] - 1)
+        out = np.zeros((len(begin), vectors.shape[1]), np.float32)
+        out[np.searchsorted(begin, steps)] = sums
+        out[np.searchsorted(begin, steps[later] - 1)] += sums[later]
+        return begin, out
 
 
 def _frequencies(terms: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """In how many steps each word occurs, and the number of steps."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(size, np.int64)
-        for batch in text_slices(batches, "terms"):
-            steps = _Steps.of(batch.column(0))
-            pairs = np.unique(steps.step * size + steps.terms)
-            found += np.bincount(pairs % size, minlength=size)
+        found, known = np.zeros(size, np.int64), np.arange(size) > 0
+        for batch in text_slices(batches, "terms", TERM_BYTES):
+            steps = _Steps.of(batch.column(0), known)
+            pairs = np.sort(steps.step * size + steps.terms)
+            found += np.bincount(pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]] % size, minlength=size)
             found[0] += steps.n
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["term", "n"])
@@ -132,8 +140,8 @@ def _frequencies(terms: DataFrame, size: int) -> tuple[np.ndarray, int]:
 
 
 def latent_vectors(terms: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """A vector for each word: its weight in the leading right singular vectors of all steps,
-    each scaled by its singular value. One pass over the data."""
+    """A vector for each word: its direction in the leading right singular vectors of all steps,
+    with its inverse document frequency as length. One pass over the data."""
     size = len(idf)
     width = min(dimensions + 16, size)
     test = np.random.default_rng(11).standard_normal((size, width)).astype(np.float32)
@@ -141,15 +149,17 @@ def latent_vectors(terms: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIO
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((-(-size // BLOCK) * BLOCK, width))
-        for batch in text_slices(batches, "terms"):
-            steps = _Steps.of(batch.column(0))
+        for batch in text_slices(batches, "terms", TERM_BYTES):
+            steps = _Steps.of(batch.column(0), idf > 0)
             if not len(steps.terms):
                 continue
-            there = steps.sums(weighted)
+            own, sums = steps.sums(weighted)
             order = np.argsort(steps.terms, kind="stable")
             ordered = steps.terms[order]
-            starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            total[ordered[starts]] += np.add.reduceat(there[steps.step[order]], starts, axis=0)
+            starts = [*np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])).tolist(), len(order)]
+            there = np.searchsorted(own, steps.step[order])
+            for a, b in zip(starts, starts[1:]):
+                total[ordered[a]] += sums[there[a:b]].sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(total) // BLOCK)), pa.array([total[k:k + BLOCK].astype(np.float32).tobytes() for k in range(0, len(total), BLOCK)])],
                                          names=["block", "rows"])
 
@@ -162,16 +172,21 @@ def latent_vectors(terms: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIO
     product = np.zeros((-(-size // BLOCK) * BLOCK, width))
     for row in terms.select("terms").mapInArrow(multiply, "block long, rows binary").groupBy("block").applyInArrow(add, "block long, rows binary").collect():
         product[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = np.frombuffer(row["rows"]).reshape(BLOCK, width)
-    product = product[:size] * idf[:, None]
-    # Decomposition of a positive matrix from its product with random vectors.
+    return word_vectors(product[:size] * idf[:, None], test, idf, dimensions)
+
+
+def word_vectors(product: np.ndarray, test: np.ndarray, idf: np.ndarray, dimensions: int) -> np.ndarray:
+    """Decompose the passages' positive matrix, given its product with the random matrix ``test``."""
     shift = np.finfo(np.float32).eps * max(np.linalg.norm(product), 1e-9)
-    product += shift * test
+    product = product + shift * test
     core = test.T.astype(np.float64) @ product
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > values[-1] * 1e-7
     left, singular, _ = np.linalg.svd(product @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
     left, singular = left[:, :dimensions], singular[:dimensions]
-    return (left * idf[:, None] / np.maximum(singular, singular[0] * 1e-4)).astype(np.float32)
+    places = left / np.maximum(singular, singular[0] * 1e-4)
+    # Leading dimensions hold little of a rare word. All words weigh by their frequency alone.
+    return (places * (idf / np.maximum(np.linalg.norm(places, axis=1), 1e-30))[:, None]).astype(np.float32)
 
 
 def common_subsequence(item: list[int], stretch: list[int]) -> int:
@@ -187,25 +202,31 @@ def common_subsequence(item: list[int], stretch: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def coverage(item: Item, doc: np.ndarray, middle: int) -> tuple[float, bool]:
+def coverage(item: Item, doc: np.ndarray, middle: int, present: np.ndarray, least: float) -> tuple[float, bool]:
     """The largest share of the item's words that a stretch around word ``middle`` has in order,
-    and whether its answer stands there word for word."""
+    and whether its answer stands there word for word; zero where the share is below ``least``.
+
+    ``present`` is work space with one False for each word."""
     n = len(item.terms)
-    start, end = max(0, middle - n - PASSAGE), min(len(doc), middle + n + PASSAGE)
-    region = doc[start:end].tolist()
-    best = common_subsequence(item.terms, region) / n
-    if best < 0.5:
-        return best, False
-    length, move = n + max(2, n // 5), max(1, n // 10)
-    best, at = max((common_subsequence(item.terms, region[a:a + length]), -a) for a in range(0, max(1, len(region) - length + move), move))
+    region = doc[max(0, middle - n - PASSAGE):middle + n + PASSAGE]
+    present[region] = True
+    most = np.count_nonzero(present[item.terms])
+    present[region] = False
+    region = region.tolist()
+    if most < least * n or common_subsequence(item.terms.tolist(), region) < least * n:
+        return 0.0, False
+    terms, length, move = item.terms.tolist(), n + max(2, n // 5), max(1, n // 10)
+    best, at = max((common_subsequence(terms, region[a:a + length]), -a) for a in range(0, max(1, len(region) - length + move), move))
     stretch, k = region[-at:-at + length], len(item.answer)
     return best / n, any(stretch[a:a + k] == item.answer for a in range(len(stretch) - k + 1))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text",
-                    answer: str | None = None, cosine: float = 0.45, covered: float = 0.8, paraphrased: float = 0.6, answer_words: int = 5) -> DataFrame:
+                    answer: str | None = None, cosine: float = 0.45, covered: float = 0.8, paraphrased: float = 0.6, answer_words: int = 5, frequent: float = 0.01) -> DataFrame:
     """(doc_id, item_id, coverage, answered): every document with each item that it leaks.
 
+    Words in more than ``frequent`` of all steps are left out of the search, as long as an item
+    keeps a few others.
     The benchmark is a query set that fits one machine; documents are never collected."""
     spark = docs.sparkSession
     listed = benchmark.select(F.col(item_id).cast("long"), F.col(item_text), F.col(answer) if answer else F.lit(None).cast("string")).toArrow()
@@ -215,7 +236,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     for key, said, reply in zip(*(c.to_pylist() for c in listed.columns)):
         terms = number(words_of(said or ""))
         if terms:
-            items.append(Item(key, terms, number(words_of(reply)) if reply else terms[-answer_words:]))
+            items.append(Item(key, np.array(terms), number(words_of(reply)) if reply else terms[-answer_words:]))
     schema = "doc_id long, item_id long, coverage double, answered boolean"
     if not items:
         return spark.createDataFrame([], schema)
@@ -223,28 +244,40 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     terms, _ = Scratch(spark, "decontamination").put(_terms(rows, vocabulary))
     found, steps = _frequencies(terms, len(vocabulary) + 1)
     idf = np.log((1 + steps) / (1 + found))
-    idf[0] = 0
+    # Frequent words say little; an item keeps its rarest ones all the same.
+    used = found <= frequent * steps
+    for item in items:
+        used[sorted(set(item.terms.tolist()), key=lambda t: found[t])[:LEAST_WORDS]] = True
+    idf[~used] = idf[0] = 0
     vectors = latent_vectors(terms, idf)
     targets = np.stack([vectors[i.terms].sum(axis=0) for i in items])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-12)
-    shared = spark.sparkContext.broadcast((vectors, targets, items))
+    shared = spark.sparkContext.broadcast((vectors, targets, items, idf > 0))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, goals, wanted = shared.value
-        for batch in text_slices(batches, "terms"):
-            steps = _Steps.of(batch.column(1))
-            if not steps.n:
+        places, goals, wanted, used = shared.value
+        present = np.zeros(len(used), bool)
+        for batch in text_slices(batches, "terms", TERM_BYTES):
+            steps = _Steps.of(batch.column(1), used)
+            if not len(steps.terms):
                 continue
-            passages = steps.passages(steps.sums(places))
+            begin, passages = steps.passages(places)
             lengths = np.maximum(np.linalg.norm(passages, axis=1), 1e-12)
             best: dict[tuple[int, int], tuple[float, bool]] = {}
-            for a in range(0, steps.n, 1 << 14):
+            checked: dict[tuple[int, int], int] = {}
+            for a in range(0, len(begin), 1 << 14):
                 near = passages[a:a + (1 << 14)] @ goals.T >= cosine * lengths[a:a + (1 << 14), None]
-                for step, k in zip(*(x.tolist() for x in np.nonzero(near))):
-                    doc = int(np.searchsorted(steps.first, a + step, "right")) - 1
-                    if best.get((doc, k), (0,))[0] < 1:
-                        share = coverage(wanted[k], steps.docs[doc], (a + step - int(steps.first[doc]) + 1) * STEP)
-                        best[doc, k] = max(best.get((doc, k), (0.0, False)), share)
+                row, item = np.nonzero(near)
+                step = begin[a + row]
+                doc = np.searchsorted(steps.first, step, "right") - 1
+                middle = (step - steps.first[doc] + 1) * STEP
+                for d, k, m in zip(doc.tolist(), item.tolist(), middle.tolist()):
+                    # The stretch around one passage holds all that overlaps the next.
+                    if checked.get((d, k)) != m - STEP and best.get((d, k), (0,))[0] < 1:
+                        checked[d, k] = m
+                        share = coverage(wanted[k], steps.docs[d], m, present, min(covered, paraphrased))
+                        if share[0]:
+                            best[d, k] = max(best.get((d, k), (0.0, False)), share)
             leaks = [(doc, k, *s) for (doc, k), s in best.items() if s[0] >= covered or s[0] >= paraphrased and s[1]]
             if leaks:
                 doc, k, share, answered = zip(*leaks)
