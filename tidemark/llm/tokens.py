@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_500_000
 _WORDS = re.compile(r"\s*\S+|\s+").findall
 _ODD_SPACE = re.compile(r"[\x1c-\x1f]")
 _loaded: dict[str, TextEncoder] = {}
@@ -29,7 +29,12 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
-            self.by_word = '"ByteLevel"' in json.dumps(json.load(f).get("pre_tokenizer"))
+            splits = json.dumps(json.load(f).get("pre_tokenizer"))
+        # Patterns that name line ends may take them together with what stands before.
+        self.by_word = '"ByteLevel"' in splits and "\\\\n" not in splits and "\\\\r" not in splits
+        # Some tokenizers drop white space; their words need none before them.
+        bare, spaced = self._direct(["a", " a \n"])
+        self.split = str.split if bare == spaced else _WORDS
         self.words: dict[str, bytes] = {}
 
     @classmethod
@@ -50,7 +55,7 @@ class TextEncoder:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         # Python takes four control characters for white space that tokenizers do not.
-        parts = [[] if _ODD_SPACE.search(t) else _WORDS(t) for t in texts]
+        parts = [[] if _ODD_SPACE.search(t) else self.split(t) for t in texts]
         new = set()
         for words in parts:
             new.update(words)
