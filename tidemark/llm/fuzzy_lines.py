@@ -36,8 +36,6 @@ SHINGLE, BANDS, BAND_ROWS = 8, 9, 4
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 # Bytes of line text that are compared at once; a larger group is compared block by block.
 BLOCK_BYTES = 32 << 20
-# Lines of a band's group whose keys are held to find groups that other bands have too.
-HELD_KEYS = 1 << 20
 
 
 def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,28 +128,35 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Rec
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(meeting, key) of every band value that different lines share."""
-    held, streaming, names, out = np.zeros(0, np.int64), False, [], []
-    for value, last, run in _runs(batches):
-        held = np.union1d(held, run.column(1).to_numpy())
-        if streaming or len(held) > HELD_KEYS:
-            # Too many keys to compare with other bands' groups: this one keeps its own name.
-            names.append(np.full(len(held), value))
-            out.append(held)
-            held, streaming = np.zeros(0, np.int64), True
-        elif last and len(held) > 1:
-            # Equal groups of several bands get the same name.
-            mixed = held.view(np.uint64) * _MIX
-            name = np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(31))) * _MIX2 + np.uint64(len(held))
-            names.append(np.full(len(held), name.view(np.int64)))
-            out.append(held)
-        if last:
-            held, streaming = np.zeros(0, np.int64), False
-        if sum(map(len, out)) > 50_000:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names)), pa.array(np.concatenate(out))], names=["meeting", "key"])
-            names, out = [], []
-    if out:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names)), pa.array(np.concatenate(out))], names=["meeting", "key"])
+    """(meeting, key) of every band value that different lines share; rows come by band value.
+
+    Equal groups of several bands get the same name, made from their keys."""
+    held = np.zeros((2, 0), np.int64)
+
+    def named(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        same = rows[0, 1:] == rows[0, :-1]
+        rows = rows[:, np.append(same, False) | np.append(False, same)]
+        values, keys = rows[:, np.lexsort((rows[1], rows[0]))]
+        once = np.append(True, (values[1:] != values[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)]
+        values, keys = values[once], keys[once]
+        if len(keys):
+            starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+            sizes = np.diff(np.append(starts, len(keys)))
+            mixed = keys.view(np.uint64) * _MIX
+            names = np.bitwise_xor.reduceat(mixed ^ (mixed >> np.uint64(31)), starts) * _MIX2 + sizes.astype(np.uint64)
+            shared = np.repeat(sizes > 1, sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names.view(np.int64), sizes)[shared]), pa.array(keys[shared])], names=["meeting", "key"])
+
+    for batch in batches:
+        rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        last = int(np.searchsorted(rows[0], rows[0, -1]))  # the last value may go on in the next batch
+        yield from named(rows[:, :last])
+        held = rows[:, last:]
+        if held.shape[1] > 2 * batch.num_rows:
+            keys = np.unique(held[1])
+            held = np.stack([np.full(len(keys), held[0, 0]), keys])
+    if held.shape[1]:
+        yield from named(held)
 
 
 def similar_links(lines: list[bytes], similarity: float, known: int = 0) -> tuple[np.ndarray, np.ndarray, list[int]]:
