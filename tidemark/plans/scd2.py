@@ -186,7 +186,10 @@ def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mar
     # A live key with no change that left the source gets a tombstone after its open row.
     deleted = F.col("is_open") & ~F.col("has_change") & (F.col("deleted_flg") == LIVE) & ~F.col("present")
     here = F.struct(*[F.col(c) for c in tracked], F.col("effective_from"), F.col("deleted_flg"))
-    tomb = F.struct(*[F.col(c) for c in tracked], _lit_ts(load_ts).alias("effective_from"),
+    # A row from the future would outlive its tombstone, and every later run would add one more.
+    gone_at = F.when(F.col("effective_from") >= _lit_ts(load_ts), F.raise_error(
+        F.lit(f"run at {load_ts} would delete a key whose open version starts later; not published"))).otherwise(_lit_ts(load_ts))
+    tomb = F.struct(*[F.col(c) for c in tracked], gone_at.alias("effective_from"),
                     F.lit(DELETED).alias("deleted_flg"))
     exploded = rows.select(*keys, "is_open", "is_change",
                            F.explode(F.when(deleted, F.array(here, tomb)).otherwise(F.array(here))).alias("__v"))
