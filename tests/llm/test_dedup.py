@@ -14,7 +14,7 @@ import xxhash
 from tests.conftest import data_dir
 from tests.llm.conftest import corpus
 from tidemark.llm import exact_dedup, fuzzy_lines, simhash
-from tidemark.llm.components import connected_components
+from tidemark.llm.components import connected_components, forest
 from tidemark.llm.queries import exact_duplicates, near_duplicates
 from tidemark.llm.scratch import Scratch
 
@@ -158,3 +158,23 @@ def test_fuzzy_lines(spark):
     gone = {e[:2] for e in every} - kept
     assert left == {k: None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if (k, n) not in gone) for k, t in enumerate(texts)}
     assert fuzzy_lines.line_classes(docs.limit(0)).collect() == []
+
+
+def test_links_join_all_similar_lines():
+    """Chains of made-up lines, in any order, give the groups of a comparison of all pairs."""
+    rng = random.Random(3)
+    for _ in range(60):
+        lines = []
+        for _ in range(4):
+            line = "".join(rng.choice("abcdefgh ") for _ in range(80))
+            for _ in range(7):
+                lines.append(line.encode())
+                at = rng.randrange(80)
+                line = line[:at] + rng.choice("xyz") + line[at + 1:]
+        lines = sorted(set(lines), key=lambda _: rng.random())
+        sets = [{x[k:k + 8] for k in range(len(x) - 7)} for x in lines]
+        near = [(i, j) for i in range(len(lines)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+        expected = forest(*np.array(near).T)
+        a, b, _ = fuzzy_lines.similar_links(lines, 0.8)
+        found = forest(a, b)
+        assert [x.tolist() for x in found] == [x.tolist() for x in expected]

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import text_slices
-from tidemark.llm.components import connected_components
+from tidemark.llm.components import connected_components, forest
 from tidemark.llm.scratch import Scratch
 
 SHINGLE, BANDS, BAND_ROWS = 8, 9, 4
@@ -163,7 +163,9 @@ def similar_links(lines: list[bytes], similarity: float, known: int = 0) -> tupl
     """Links (a, b) between lines whose shingle sets are that similar, enough to join every
     component of them, and the lines that others had to be compared with.
 
-    The first line is compared with all. So is each line that no earlier comparison linked."""
+    The first line is compared with all. So is each line that no earlier comparison linked.
+    Where that leaves several groups, all lines outside the largest are compared with all, too:
+    of any two lines in different groups, one is among them."""
     values, begin = shingles(lines)
     row = np.repeat(np.arange(len(lines)), np.diff(np.append(begin, len(values))))
     order = np.lexsort((values, row))
@@ -174,18 +176,28 @@ def similar_links(lines: list[bytes], similarity: float, known: int = 0) -> tupl
     starts = np.cumsum(sizes) - sizes
     linked = np.zeros(len(lines), bool)
     a, b, leaders = [], [], []
-    for k in range(len(lines)):
-        if linked[k] and k >= known:
-            continue
+
+    def compare(k: int) -> None:
         own = values[starts[k]:starts[k] + sizes[k]]
         place = np.minimum(np.searchsorted(own, values), len(own) - 1)
         common = np.bincount(row[own[place] == values], minlength=len(lines))
         near = np.flatnonzero(common >= similarity * (sizes + sizes[k] - common))
         near = near[near != k]
-        a += [k] * len(near)
-        b += near.tolist()
+        a.extend([k] * len(near))
+        b.extend(near.tolist())
         linked[near] = True
-        leaders.append(k)
+
+    for k in range(len(lines)):
+        if k < known or not linked[k]:
+            compare(k)
+            leaders.append(k)
+    node, root = forest(np.array(a, np.int64), np.array(b, np.int64))
+    group = np.arange(len(lines))
+    group[node] = root
+    outside = group != np.bincount(group).argmax()
+    outside[leaders] = False
+    for k in np.flatnonzero(outside).tolist():
+        compare(k)
     return np.array(a, np.int64), np.array(b, np.int64), leaders
 
 
