@@ -85,7 +85,7 @@ def bands(lines: list[bytes]) -> np.ndarray:
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with its key; text and bands go with the first of equal lines in a slice."""
+    """Every line with its key; its text goes with the first of equal lines in a slice."""
     for batch in text_slices(batches, "text"):
         ids = batch.column(0).to_pylist()
         texts = pc.fill_null(batch.column(1).cast(pa.binary()), b"").to_pylist()
@@ -99,17 +99,20 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not lines:
             continue
         keys = np.fromiter((xxhash.xxh3_64_intdigest(x) for x in lines), np.uint64, len(lines))
-        _, first = np.unique(keys, return_index=True)
-        first.sort()
-        found = bands([lines[k] for k in first.tolist()]).view(np.int64)
         own = np.zeros(len(lines), bool)
-        own[first] = True
-        offsets = np.concatenate([[0], np.cumsum(own) * BANDS]).astype(np.int32)
-        listed = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel()))
+        own[np.unique(keys, return_index=True)[1]] = True
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc, pa.int64()), pa.array(number, pa.int32()), pa.array(keys.view(np.int64)),
-             pa.array([x if has else None for x, has in zip(lines, own.tolist())], pa.binary()), listed],
-            names=["doc_id", "line", "key", "text", "bands"])
+             pa.array([x if has else None for x, has in zip(lines, own.tolist())], pa.binary())],
+            names=["doc_id", "line", "key", "text"])
+
+
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(band, key) for every band of every line."""
+    for batch in text_slices(batches, "text"):
+        found = bands(batch.column(1).to_pylist()).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found.ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))], names=["band", "key"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
@@ -226,11 +229,11 @@ def line_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
 
     scratch = Scratch(docs.sparkSession, "fuzzy-lines")
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    lines, _ = scratch.put(rows.mapInArrow(_split, "doc_id long, line int, key long, text binary, bands array<long>"))
-    met = (lines.where(F.col("text").isNotNull()).select(F.explode("bands").alias("band"), "key")
-           .repartition("band").sortWithinPartitions("band").mapInArrow(_meetings, "meeting long, key long"))
-    met, _ = scratch.put(met.distinct())
+    lines, _ = scratch.put(rows.mapInArrow(_split, "doc_id long, line int, key long, text binary"))
     texts = lines.where(F.col("text").isNotNull()).select("key", "text")
+    met = (texts.mapInArrow(_banded, "band long, key long").repartition("band")
+           .sortWithinPartitions("band").mapInArrow(_meetings, "meeting long, key long"))
+    met, _ = scratch.put(met.distinct())
     links = (met.join(texts, "key").select("meeting", "key", "text").repartition("meeting").sortWithinPartitions("meeting", "key")
              .mapInArrow(compare, "a long, b long"))
     roots = connected_components(links, scratch)
