@@ -28,6 +28,9 @@ CASES = [
     (mart.sales_distinct_rows_query, mart_sql.SALES_DISTINCT_ROWS_SQL),
     (mart.sales_quality_counts_query, mart_sql.SALES_QUALITY_COUNTS_SQL),
     (mart.daily_region_sales_query, mart_sql.DAILY_REGION_SALES_SQL),
+    (mart.promo_grid_breakdowns_query, mart_sql.PROMO_GRID_BREAKDOWNS_SQL),
+    (mart.promo_mart_backfill_query, mart_sql.PROMO_MART_BACKFILL_SQL),
+    (mart.sales_versions_at_sale_date_query, mart_sql.SALES_VERSIONS_AT_SALE_DATE_SQL),
 ]
 
 

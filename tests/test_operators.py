@@ -62,13 +62,6 @@ def test_null_safe_join_matches_nulls(spark):
     assert got == sorted([(1, "a", "x"), (None, "b", "y")], key=repr)
 
 
-def test_bounded_broadcast_only_when_small(spark):
-    small = spark.range(5)
-    big = spark.range(100)
-    assert "broadcast" in joins.bounded_broadcast(small, 10)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in joins.bounded_broadcast(big, 10)._jdf.queryExecution().logical().toString().lower()
-
-
 def test_latest_per_key_keeps_ties_and_distinct_on_picks_one(spark):
     df = spark.createDataFrame([(1, "a", 5), (1, "b", 5), (1, "c", 3), (2, None, 1)], "k int, v string, t int")
     assert sorted(rows_of(aggregates.latest_per_key(df, ["k"], "t")), key=repr) == \

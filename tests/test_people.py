@@ -100,3 +100,12 @@ def test_written_layout_profile_counts_every_row(spark):
     prof = people.written_layout_profile(spark, folder)
     total = prof.agg({"rows": "sum"}).first()[0]
     assert total == spark.read.parquet(f"{folder}/people.parquet").count()
+
+
+def test_month_count_prunes_folders(spark, tmp_path):
+    import datetime as dt
+
+    rows = spark.sql("SELECT 1L salary, 'j' job, 'c' company, 'e' email, explode(sequence(DATE'2023-04-30', DATE'2023-05-02')) reg_date")
+    read = people.layouts_readback(spark, people.write_layouts(rows, str(tmp_path)), dt.date(2023, 5, 1), dt.date(2023, 5, 31))
+    assert {tuple(r) for r in read.collect()} == {(name, 3, 2) for name in people.LAYOUTS}
+    assert "PartitionFilters: [isnotnull(reg_date" in read._jdf.queryExecution().toString()

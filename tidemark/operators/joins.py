@@ -1,4 +1,4 @@
-"""Join operators: size-checked broadcasts, lookups, NULL-safe joins and band (range) joins."""
+"""Join operators: lookups, NULL-safe joins and band (range) joins."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A broadcast side is copied to every executor; beyond this many rows leave the choice to
-# the planner (sort-merge join, or a runtime broadcast by adaptive execution).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it provably holds at most ``max_rows`` rows.
-
-    The check runs a ``limit(max_rows + 1).count()`` job, which stops reading once the bound
-    is passed, so it stays cheap even when the side turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def enrich(fact: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str] | Column]]) -> DataFrame:
     """Chain left lookups onto a fact: each ``(dim, keys)`` is ``fact.join(dim, keys, 'left')``.

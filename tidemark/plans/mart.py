@@ -4,9 +4,8 @@ The mart answers "what did each promotion earn, and what share of list price did
 per day of calculation, on a grid of the product categories, store regions and shopper
 loyalty levels each promotion actually reached.
 
-Plan shape: the promotion sales are enriched with the current dimension rows (small fixed
-dimensions broadcast after a row-count check, large ones left to the planner and adaptive
-execution), then reduced by partial aggregation to a few rows per promotion before anything
+Plan shape: the promotion sales are enriched with the current dimension rows (the planner and
+adaptive execution choose each join by measured sizes), then reduced by partial aggregation to a few rows per promotion before anything
 is joined again. The grid is built from those aggregates, never from fact rows, so its cost
 depends on the dimension cardinalities rather than on the sales volume.
 
@@ -23,12 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import (
+    OPEN_END_DATE,
+    START_DATE,
     discounted_revenue,
     epoch_utc_date,
     exact_ratio,
     fill_validity,
     from_cents,
     inclusive_days,
+    lenient_date,
     line_amount,
     to_cents,
 )
@@ -289,7 +291,19 @@ def grid_cells(ext: DataFrame) -> DataFrame:
 
 
 def mart_rows(star: Star, as_of: _dt.date, etl_version: int) -> DataFrame:
-    """The mart rows of one calculation day (not yet written).
+    """The mart rows of one calculation day (not yet written)."""
+    return stamped(grid_metrics(star), as_of, etl_version)
+
+
+def stamped(rows: DataFrame, as_of: _dt.date, etl_version: int) -> DataFrame:
+    """Mart rows with their calculation day, job version and the key hashed from the grain."""
+    rows = rows.withColumn("calculation_date", F.lit(as_of).cast("date")) \
+               .withColumn("etl_version", F.lit(etl_version).cast("int"))
+    return rows.withColumn("analysis_id", grain_key(GRAIN)).select(*MART_COLUMNS)
+
+
+def grid_metrics(star: Star) -> DataFrame:
+    """The mart rows without a calculation day: the grid with each promotion's metrics.
 
     Two passes over the enriched sales: the distinct-count metrics, and the grid cells from
     which every breakdown is derived. The cells are small (a few rows per promotion and
@@ -310,9 +324,7 @@ def mart_rows(star: Star, as_of: _dt.date, etl_version: int) -> DataFrame:
     rows = grid.join(summary, "promo_id", "inner")
     for m in _MEASURES:
         rows = rows.withColumn(m, F.coalesce(f"cat_{m}", f"reg_{m}", f"loy_{m}"))
-    rows = rows.withColumn("calculation_date", F.lit(as_of).cast("date")) \
-               .withColumn("etl_version", F.lit(etl_version).cast("int"))
-    return rows.withColumn("analysis_id", grain_key(GRAIN)).select(*MART_COLUMNS)
+    return rows
 
 
 # --------------------------------------------------------------------------- queries
@@ -369,15 +381,27 @@ def promo_shares_by_loyalty_query(spark: SparkSession, folder: str) -> DataFrame
     return promo_shares(ext, ["loyalty_level"])
 
 
-def promo_grid_query(spark: SparkSession, folder: str) -> DataFrame:
+def _observed_grid(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.sources.parquet import materialize
 
     star, ext = _ext(spark, folder)
     cells = materialize(grid_cells(ext), "grid_cells")
-    grid = promo_grid_from_shares(shares_from_cells(cells, ["category_id"], _CATEGORY_NAMES),
+    return promo_grid_from_shares(shares_from_cells(cells, ["category_id"], _CATEGORY_NAMES),
                                   shares_from_cells(cells, ["region"]), shares_from_cells(cells, ["loyalty_level"]),
                                   promotion_lookup(star.promotions))
-    return grid.select("promo_id", "category_id", "region", "loyalty_level", *_CATEGORY_NAMES)
+
+
+def promo_grid_query(spark: SparkSession, folder: str) -> DataFrame:
+    return _observed_grid(spark, folder).select("promo_id", "category_id", "region", "loyalty_level", *_CATEGORY_NAMES)
+
+
+def promo_grid_breakdowns_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each grid row with the figures of its category, its region and its loyalty level."""
+    measures = {"quantity": "group_sales_quantity", "revenue": "group_revenue", "ratio": "group_sales_ratio"}
+    return _observed_grid(spark, folder).select(
+        "promo_id", "category_id", "region", "loyalty_level",
+        *[F.col(f"{group[:3]}_{column}").alias(f"{group}_{measure}")
+          for group in ("category", "region", "loyalty") for measure, column in measures.items()])
 
 
 def promo_summary_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,29 +452,39 @@ def dimension_key_violations(star: Star) -> DataFrame:
     return out
 
 
-def load_mart_day(spark: SparkSession, star: Star, table: str, location: str, as_of: _dt.date,
-                  etl_version: int) -> DataFrame:
-    """Load one calculation day into the mart table; write and return the dimension-key report.
+def load_mart_range(spark: SparkSession, star: Star, table: str, location: str, first: _dt.date, last: _dt.date,
+                    etl_version: int) -> None:
+    """Load every calculation day from ``first`` to ``last`` into the mart table.
 
     The table (Parquet, partitioned by ``calculation_date``, at ``location``) is created on
-    first use and never dropped. The day's rows are staged as Parquet beside the table, the
-    grain and ``analysis_id`` are checked unique on the staged rows, and only then does a
-    static ``INSERT OVERWRITE ... PARTITION`` replace that day, leaving the others untouched.
+    first use and never dropped. The rows do not depend on the day, so they are computed and
+    staged once, and their grain and ``analysis_id`` are checked to be unique. Only then does a
+    static ``INSERT OVERWRITE ... PARTITION`` replace each day of the range; others stay as they are.
     """
     from tidemark.sources.catalog import create_table, replace_partition
+    from tidemark.sources.parquet import materialize
+
+    staged = materialize(grid_metrics(star), "mart_staging")
+    days = [first + _dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    if not days:
+        raise ValueError(f"the range from {first} to {last} holds no day")
+    for day in days:
+        rows = stamped(staged, day, etl_version)
+        if day == first:
+            check = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*GRAIN)).alias("grains"),
+                             F.count_distinct("analysis_id").alias("ids")).first()
+            if not check["n"] == check["grains"] == check["ids"]:
+                raise ValueError(f"mart grain is not unique from {first} to {last}; nothing published")
+            create_table(spark, table, rows.schema, fmt="parquet", location=location,
+                         partitioned_by=["calculation_date"],
+                         comments={"analysis_id": "hash of the grain", "calculation_date": "day of calculation"})
+        replace_partition(spark, rows.drop("calculation_date"), table, "calculation_date", day)
+
 
-    rows = mart_rows(star, as_of, etl_version)
-    staged_path = f"{location.rstrip('/')}_staging/{as_of.isoformat()}-{_dt.datetime.now().strftime('%H%M%S%f')}"
-    rows.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    check = staged.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*GRAIN)).alias("grains"),
-                       F.count_distinct("analysis_id").alias("ids")).first()
-    if not check["n"] == check["grains"] == check["ids"]:
-        raise ValueError(f"mart grain is not unique for {as_of}; day not published")
-    create_table(spark, table, staged.schema, fmt="parquet", location=location,
-                 partitioned_by=["calculation_date"],
-                 comments={"analysis_id": "hash of the grain", "calculation_date": "day of calculation"})
-    replace_partition(spark, staged.drop("calculation_date"), table, "calculation_date", as_of)
+def load_mart_day(spark: SparkSession, star: Star, table: str, location: str, as_of: _dt.date,
+                  etl_version: int) -> DataFrame:
+    """Load one calculation day (``load_mart_range``); write and return the dimension-key report."""
+    load_mart_range(spark, star, table, location, as_of, as_of, etl_version)
     report_path = f"{location.rstrip('/')}_reports/dimension_keys/calculation_date={as_of.isoformat()}"
     dimension_key_violations(star).write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)
@@ -481,6 +515,20 @@ def promo_mart_day_reload_query(spark: SparkSession, folder: str) -> DataFrame:
         "total_sales_quantity", "total_revenue", "group_sales_quantity")
 
 
+def promo_mart_backfill_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Load 14 and 16 January, then backfill 15 to 17 January as version 2; return the whole table."""
+    from tidemark.session import new_work_dir
+
+    location = new_work_dir(spark, "promo_mart")
+    table = "promo_mart_" + location.rsplit("-", 1)[-1]
+    star = read_star(spark, folder)
+    for first, last, version in ((14, 14, 1), (16, 16, 1), (15, 17, 2)):
+        load_mart_range(spark, star, table, location, _dt.date(2025, 1, first), _dt.date(2025, 1, last), version)
+    return spark.table(table).select(
+        "calculation_date", "etl_version", "promo_id", "category_id", "region", "loyalty_level",
+        "total_sales_quantity", "total_revenue", "group_sales_quantity", "group_revenue")
+
+
 def dimension_key_violations_query(spark: SparkSession, folder: str) -> DataFrame:
     return dimension_key_violations(read_star(spark, folder))
 
@@ -554,3 +602,47 @@ def daily_region_sales(star: Star) -> DataFrame:
 
 def daily_region_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     return daily_region_sales(read_star(spark, folder))
+
+
+# --------------------------------------------------------------------------- versions at the sale date
+
+def versions_by_key(dimension: DataFrame, key: str, attributes: dict[str, Column]) -> DataFrame:
+    """One row per key with its distinct versions, the preferred first: the highest version
+    number, then the smallest attributes in order, NULLs last. A version whose dates cannot be
+    read is left out. A key has as many versions as it had changes, so the list stays short."""
+    def bound(c: str, missing: _dt.date) -> Column:
+        return F.when(F.col(c).isNull(), F.lit(missing)).otherwise(lenient_date(c))
+
+    ranked = [(-F.col("version_number")).alias("rank")]
+    for name, value in attributes.items():
+        ranked += [value.isNull().alias(f"no_{name}"), value.alias(name)]
+    version = F.struct(*ranked, "version_number", bound("effective_from", START_DATE).alias("since"),
+                       bound("effective_to", OPEN_END_DATE).alias("until"))
+    rows = dimension.select(key, version.alias("v")).where("v.since <= v.until")
+    return rows.groupBy(key).agg(F.array_sort(F.collect_set("v")).alias(f"{key}_versions"))
+
+
+def sales_at_sale_date(sales: DataFrame, products: DataFrame, stores: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Every sale with the product, store and shopper version in force on its UTC day.
+
+    Each dimension is reduced to one row per key first, so the joins are plain equi-joins that
+    never multiply sales, and a hot key can be split by adaptive execution."""
+    rows = sales.withColumn("sale_date", epoch_utc_date("sale_time"))
+    for key, dimension, attributes in (
+            ("product_id", products, {"category_id": F.col("category_id"), "price": F.col("price").try_cast("decimal(10,2)")}),
+            ("store_id", stores, {"region": F.col("region")}),
+            ("customer_id", shoppers, {"loyalty_level": F.col("loyalty_level").cast("smallint")})):
+        rows = rows.join(versions_by_key(dimension, key, attributes), key, "left")
+
+    def in_force(key: str) -> Column:
+        return F.get(F.filter(f"{key}_versions", lambda v: F.col("sale_date").between(v["since"], v["until"])), F.lit(0))
+
+    rows = rows.select("*", *[in_force(k).alias(k[:-3]) for k in ("product_id", "store_id", "customer_id")])
+    return rows.select(
+        "sale_id", "sale_date", "product_id", "store_id", "customer_id", "promo_id", "quantity",
+        F.col("product.version_number").alias("product_version"), "product.category_id", "product.price",
+        "store.region", "customer.loyalty_level", line_amount("product.price", "quantity").alias("list_revenue"))
+
+
+def sales_versions_at_sale_date_query(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_at_sale_date(*[read_table(spark, folder, t) for t in ("retail_sales", "products", "stores", "shoppers")])

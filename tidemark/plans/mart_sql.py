@@ -255,3 +255,53 @@ LEFT JOIN (SELECT store_id, region FROM stores WHERE is_current = 1) st ON s.sto
 LEFT JOIN (SELECT product_id, price FROM products WHERE is_current = 1) p ON s.product_id = p.product_id
 GROUP BY ALL
 """
+
+PROMO_MART_BACKFILL_SQL = f"""
+SELECT d.calculation_date, d.etl_version, promo_id, category_id, region, loyalty_level, total_sales_quantity,
+       total_revenue, group_sales_quantity, group_revenue
+FROM ({PROMO_MART_ROWS_SQL})
+CROSS JOIN (VALUES (DATE '2025-01-14', 1), (DATE '2025-01-15', 2), (DATE '2025-01-16', 2), (DATE '2025-01-17', 2))
+  AS d(calculation_date, etl_version)
+"""
+
+
+def _breakdown(prefix: str, column: str) -> str:
+    return f"""{prefix} AS (
+  SELECT promo_id, {column}, CAST(q AS BIGINT) AS {prefix}_quantity, {cents_sql('rc')} AS {prefix}_revenue,
+         CAST({ratio_sql('q', 'tq')} AS DECIMAL(6,4)) AS {prefix}_ratio
+  FROM (SELECT promo_id, {column}, SUM(quantity) AS q, SUM(revenue_cents) AS rc,
+               SUM(SUM(quantity)) OVER (PARTITION BY promo_id) AS tq
+        FROM ext WHERE promo_id IS NOT NULL GROUP BY promo_id, {column}))"""
+
+
+PROMO_GRID_BREAKDOWNS_SQL = star_ctes() + ",\n" + ",\n".join(
+    _breakdown(*x) for x in [("category", "category_id"), ("region", "region"), ("loyalty", "loyalty_level")]) + """
+SELECT p.promo_id, c.category_id, r.region, l.loyalty_level, c.category_quantity, c.category_revenue, c.category_ratio,
+       r.region_quantity, r.region_revenue, r.region_ratio, l.loyalty_quantity, l.loyalty_revenue, l.loyalty_ratio
+FROM promo p LEFT JOIN category c ON p.promo_id = c.promo_id LEFT JOIN region r ON p.promo_id = r.promo_id
+LEFT JOIN loyalty l ON p.promo_id = l.promo_id
+"""
+
+
+def _version_at(table: str, key: str, columns: str, order: str) -> str:
+    def bound(c: str, missing: str) -> str:
+        return (f"CASE WHEN {c} IS NULL THEN DATE '{missing}' WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+                f"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
+
+    return f"""{table}_at AS (
+  SELECT d.{key}, d.sale_date, {columns} FROM (SELECT DISTINCT {key}, sale_date FROM s) d JOIN {table} v ON v.{key} = d.{key}
+   AND d.sale_date BETWEEN {bound('effective_from', '1900-01-01')} AND {bound('effective_to', '9999-12-31')}
+  QUALIFY row_number() OVER (PARTITION BY d.{key}, d.sale_date ORDER BY version_number DESC, {order}) = 1)"""
+
+
+SALES_VERSIONS_AT_SALE_DATE_SQL = f"""
+WITH s AS (SELECT *, DATE '1970-01-01' + CAST(sale_time // 86400 AS INTEGER) AS sale_date FROM retail_sales),
+{_version_at('products', 'product_id', 'version_number, category_id, TRY_CAST(price AS DECIMAL(10,2)) AS price',
+             'category_id NULLS LAST, TRY_CAST(price AS DECIMAL(10,2)) NULLS LAST')},
+{_version_at('stores', 'store_id', 'region', 'region NULLS LAST')},
+{_version_at('shoppers', 'customer_id', 'loyalty_level', 'loyalty_level NULLS LAST')}
+SELECT sale_id, sale_date, product_id, store_id, customer_id, promo_id, quantity, version_number AS product_version,
+       category_id, price, region, loyalty_level, CAST(price * quantity AS DECIMAL(15,2)) AS list_revenue
+FROM s LEFT JOIN products_at USING (product_id, sale_date) LEFT JOIN stores_at USING (store_id, sale_date)
+LEFT JOIN shoppers_at USING (customer_id, sale_date)
+"""

@@ -223,10 +223,9 @@ def layouts_readback(spark: SparkSession, paths: dict[str, str], month_start: _d
     out = None
     for name, path in paths.items():
         df = files.read_partition(spark, path, SELECTION_SCHEMA, sep=";")
-        part = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                      F.count(F.when(F.col("reg_date").between(F.lit(month_start), F.lit(month_end)),
-                                     F.lit(1))).alias("rows_in_month")) \
-            .select(F.lit(name).alias("layout"), "total_rows", "rows_in_month")
+        month = df.where(F.col("reg_date").between(F.lit(month_start), F.lit(month_end)))
+        part = df.agg(F.count(F.lit(1)).alias("total_rows")).select(
+            F.lit(name).alias("layout"), "total_rows", month.agg(F.count(F.lit(1))).scalar().alias("rows_in_month"))
         out = part if out is None else out.unionByName(part)
     return out
 

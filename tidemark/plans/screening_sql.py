@@ -80,3 +80,9 @@ SELECT analysis_id, analysis_name, CAST(COUNT(*) AS BIGINT) AS results, CAST(COU
             END * 0.0001 AS DECIMAL(6,4)) AS abnormal_share
 FROM full_report GROUP BY ALL
 """
+
+LAB_PATIENT_SUMMARY_SQL = _FULL_REPORT_CTE + """
+SELECT patient_id, patient_phone, patient_name, COUNT(*) AS results, COUNT(*) FILTER (WHERE NOT is_normal) AS abnormal_results,
+       COUNT(DISTINCT analysis_id) FILTER (WHERE NOT is_normal) AS abnormal_tests
+FROM full_report GROUP BY ALL
+"""

@@ -43,23 +43,22 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], layout: str = LAYOUT_AS_IS,
                       partitions: int | None = None, sep: str = ",", header: bool = True,
-                      fmt: str = "csv", mode: str = "overwrite") -> None:
+                      fmt: str = "csv", mode: str = "overwrite", spread: int = 1) -> None:
     """Write one folder per value of ``by`` (``key=value``; NULL goes to the default folder).
 
     ``repartitioned`` shuffles on the keys so that each folder gets its files from the tasks
-    owning that key; with ``partitions`` the shuffle also spreads a key over several tasks
-    by a hash of the row, so a hot key is not written by a single task.
+    owning that key. ``spread`` deals each key's rows over up to that many tasks, by a hash
+    of the row, so that a hot key is not written by a single task.
     ``coalesced`` merges to ``partitions`` tasks without a shuffle.
     """
     out = df
     if layout == LAYOUT_REPARTITIONED:
         from pyspark.sql import functions as F
 
-        if partitions:
-            spread = F.pmod(F.xxhash64(*df.columns), F.lit(max(1, partitions // 8) or 1))
-            out = df.repartition(partitions, *[F.col(c) for c in by], spread)
-        else:
-            out = df.repartition(*by)
+        keys = [F.col(c) for c in by]
+        if spread > 1:
+            keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
+        out = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     elif layout == LAYOUT_COALESCED:
         out = df.coalesce(partitions or 1)
     writer = out.write.mode(mode).partitionBy(*by)
