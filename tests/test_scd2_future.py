@@ -22,3 +22,19 @@ def test_deleting_a_version_from_the_future_fails_before_publishing(spark, tmp_p
     with pytest.raises(Exception, match="starts later; not published"):
         store.load(first.where("id = 2"), day + dt.timedelta(days=1))
     assert store.current_run() == run and sorted(store.history().collect()) == before
+
+
+def test_mark_and_history_come_from_one_read(spark, tmp_path):
+    """Every read of this made-up source gives other change times."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    moment = F.udf(lambda: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=random.randrange(10**6)), "timestamp_ntz")
+    source = spark.range(20).select("id", F.lit("a").alias("val"), moment.asNondeterministic()().alias("update_dt"))
+    spec = scd2.HistorySpec()
+    store = scd2.HistoryStore(spark, str(tmp_path / "h"), spec, spec.history_schema(source))
+    store.load(source, dt.datetime(2024, 2, 1))
+    latest = store.history().agg(F.max("effective_from")).first()[0]
+    assert store.state().first()["max_update_dt"] == latest
+    assert not (tmp_path / "h" / "staging" / "run=1").exists()

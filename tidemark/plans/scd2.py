@@ -337,7 +337,7 @@ class HistoryStore:
         """Run one load and publish it; returns the published run number. A run whose
         ``load_ts`` is not after the last published one changes nothing.
 
-        Two jobs: the run's versions (open and closed, one write; a version that would end
+        Three jobs: a copy of the source's columns, deleted at the end; the run's versions (open and closed, one write; a version that would end
         before it starts fails the job before anything is committed), then its state row,
         which publishes the run.
         """
@@ -345,8 +345,12 @@ class HistoryStore:
         mark, last_load = self.mark_and_last_load(run)
         if last_load is not None and load_ts <= last_load:
             return run
-        out = scd2_run(self.open_rows(run), source_raw, self.spec, mark, load_ts, revive)
         nxt = run + 1
+        # The source may gain rows meanwhile: versions and mark both come from this one read of it.
+        staged = f"{self.root}/staging/run={nxt}"
+        source_raw.select(*self.spec.keys, *self.spec.tracked, self.spec.ts).write.mode("overwrite").parquet(staged)
+        source = self.spark.read.parquet(staged)
+        out = scd2_run(self.open_rows(run), source, self.spec, mark, load_ts, revive)
         inverted = F.col("effective_to") < F.col("effective_from")
         versions = out.versions.withColumn("effective_to", F.when(inverted, F.raise_error(
             F.lit(f"run at {load_ts} would end a version before it starts; not published")))
@@ -357,6 +361,8 @@ class HistoryStore:
         row = state.select("max_update_dt").first()
         state.unpersist()
         self._known = (nxt, row["max_update_dt"], load_ts)
+        fs, folder = self._fs_path(staged)
+        fs.delete(folder, True)
         return nxt
 
 
