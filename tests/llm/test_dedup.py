@@ -178,3 +178,46 @@ def test_links_join_all_similar_lines():
         a, b, _ = fuzzy_lines.similar_links(lines, 0.8)
         found = forest(a, b)
         assert [x.tolist() for x in found] == [x.tolist() for x in expected]
+
+
+def template_lines(rng, n):
+    """Made-up variants of one line, each with a few characters changed."""
+    line = "".join(rng.choice("abcdefgh ") for _ in range(150))
+    lines = set()
+    for _ in range(n):
+        own = line
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(150)
+            own = own[:at] + rng.choice("uvwxyz") + own[at + 1:]
+        lines.add(own)
+    return sorted(lines, key=lambda _: rng.random())
+
+
+def all_similar(lines):
+    sets = [{x[k:k + 8] for k in range(len(x) - 7)} for x in lines]
+    return [(i, j) for i, j in itertools.combinations(range(len(lines)), 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+
+
+def test_groups_above_one_block_keep_every_link(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "BLOCK_BYTES", 1500)
+
+    def one_band(batches):
+        for batch in batches:
+            yield pa.record_batch({"band": pa.array([1] * batch.num_rows), "key": batch.column(0)})
+
+    # All lines meet in a single group, whatever their similarity.
+    monkeypatch.setattr(fuzzy_lines, "_banded", one_band)
+    lines = template_lines(random.Random(8), 200)
+    root = brute_components(len(lines), all_similar(lines))
+    assert len(set(root)) > 5
+    got = {r.doc_id: r.keep_doc_id for r in fuzzy_lines.line_classes(corpus(spark, lines)).collect()}
+    assert got == dict(enumerate(root))
+
+
+def test_rare_shingles_find_the_links_of_a_scan(monkeypatch):
+    lines = template_lines(random.Random(9), 300)
+    expected = forest(*np.array(all_similar(lines)).T)
+    for scans in (0, 5, 1000):
+        monkeypatch.setattr(fuzzy_lines, "SCANS", scans)
+        a, b, _ = fuzzy_lines.similar_links([x.encode() for x in lines], 0.8)
+        assert [x.tolist() for x in forest(a, b)] == [x.tolist() for x in expected]

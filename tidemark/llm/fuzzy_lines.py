@@ -6,6 +6,11 @@ similarity 0.8 with a chance above 0.99. Lines that meet are compared by their w
 sets, and links of ``similarity`` or more are joined by a distributed union-find. The component's
 first line stays, by document id and line number.
 
+Where the lines that meet exceed ``BLOCK_BYTES``, a first pass compares them block by block and
+carries leading lines on from block to block. A second pass compares every line outside the
+meeting's largest component with all lines of the meeting: of any two lines in different
+components, one is among them, so no link is lost.
+
 Exactly equal lines are one line from the start, told by a 64-bit hash. Lines that meet in
 several bands are compared once.
 
@@ -36,6 +41,8 @@ SHINGLE, BANDS, BAND_ROWS = 8, 9, 4
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 # Bytes of line text that are compared at once; a larger group is compared block by block.
 BLOCK_BYTES = 32 << 20
+# Lines that are compared with all others by a scan, before an index pays.
+SCANS = 32
 
 
 def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +160,8 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
         last = int(np.searchsorted(rows[0], rows[0, -1]))  # the last value may go on in the next batch
-        yield from named(rows[:, :last])
+        if last:
+            yield from named(rows[:, :last])
         held = rows[:, last:]
         if held.shape[1] > 2 * batch.num_rows:
             keys = np.unique(held[1])
@@ -162,6 +170,56 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from named(held)
 
 
+class _RareShingles:
+    """Finds the lines that may be similar to one by their rarest shingles.
+
+    Similar lines share at least ``similarity`` of either's shingles. With all shingles in one
+    order, the rarest first, they share one among the first few of both. What both have left
+    from there on must be enough for the similarity; this rules out most lines of a template,
+    whose first common shingle comes late."""
+
+    def __init__(self, values: np.ndarray, row: np.ndarray, sizes: np.ndarray, starts: np.ndarray, similarity: float):
+        self.sizes, self.starts, self.similarity = sizes, starts, similarity
+        _, self.names, counts = np.unique(values, return_inverse=True, return_counts=True)
+        ordered = self.names[np.lexsort((self.names, counts[self.names], row))]
+        # Rounding must not shorten what is looked up.
+        self.few = sizes - np.ceil(similarity * sizes - 1e-6).astype(np.int64) + 1
+        first = np.arange(len(row)) - starts[row] < self.few[row]
+        self.rare, self.begin = ordered[first], np.cumsum(self.few) - self.few
+        # The lines of each shingle, by size.
+        self.lines = row[first][np.lexsort((sizes[row[first]], self.rare))]
+        self.line_sizes = sizes[self.lines]
+        self.ends = np.cumsum(np.bincount(self.rare, minlength=len(counts)))
+        self.own, self.seen = np.zeros(len(counts), bool), np.zeros(len(sizes), bool)
+
+    def candidates(self, k: int) -> np.ndarray:
+        """The lines that may be similar to line ``k``; it may be among them."""
+        t, size = self.similarity, int(self.sizes[k])
+        for passed, name in enumerate(self.rare[self.begin[k]:self.begin[k] + self.few[k]].tolist()):
+            first, end = self.ends[name - 1] if name else 0, self.ends[name]
+            if end - first > 1:
+                # Common shingles are at most those left, and at least t / (1 + t) of both sizes.
+                longest = (size - passed) * (1 + t) / t - size + 1e-6
+                a, b = np.searchsorted(self.line_sizes[first:end], (t * size - 1e-6, longest))
+                self.seen[self.lines[first + a:first + b]] = True
+        found = np.flatnonzero(self.seen)
+        self.seen[found] = False
+        return found
+
+    def common(self, k: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles line ``k`` shares with each of ``others``."""
+        if not len(others):
+            return np.zeros(0, np.int64)
+        own = self.names[self.starts[k]:self.starts[k] + self.sizes[k]]
+        self.own[own] = True
+        sizes = self.sizes[others]
+        begin = np.cumsum(sizes) - sizes
+        at = np.repeat(self.starts[others] - begin, sizes) + np.arange(sizes.sum())
+        found = np.add.reduceat(self.own[self.names[at]], begin, dtype=np.int64)
+        self.own[own] = False
+        return found
+
+
 def similar_links(lines: list[bytes], similarity: float, known: int = 0) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Links (a, b) between lines whose shingle sets are that similar, enough to join every
     component of them, and the lines that others had to be compared with.
@@ -178,13 +236,24 @@ def similar_links(lines: list[bytes], similarity: float, known: int = 0) -> tupl
     sizes = np.bincount(row, minlength=len(lines))
     starts = np.cumsum(sizes) - sizes
     linked = np.zeros(len(lines), bool)
+    group = np.arange(len(lines))
     a, b, leaders = [], [], []
+    scans, index = 0, None
 
     def compare(k: int) -> None:
-        own = values[starts[k]:starts[k] + sizes[k]]
-        place = np.minimum(np.searchsorted(own, values), len(own) - 1)
-        common = np.bincount(row[own[place] == values], minlength=len(lines))
-        near = np.flatnonzero(common >= similarity * (sizes + sizes[k] - common))
+        nonlocal scans, index
+        scans += 1
+        if scans > SCANS:
+            index = index or _RareShingles(values, row, sizes, starts, similarity)
+            others = index.candidates(k)
+            others = others[group[others] != group[k]]
+            common = index.common(k, others)
+        else:
+            own = values[starts[k]:starts[k] + sizes[k]]
+            place = np.minimum(np.searchsorted(own, values), len(own) - 1)
+            others = np.arange(len(lines))
+            common = np.bincount(row[own[place] == values], minlength=len(lines))
+        near = others[common >= similarity * (sizes[others] + sizes[k] - common)]
         near = near[near != k]
         a.extend([k] * len(near))
         b.extend(near.tolist())
@@ -195,7 +264,6 @@ def similar_links(lines: list[bytes], similarity: float, known: int = 0) -> tupl
             compare(k)
             leaders.append(k)
     node, root = forest(np.array(a, np.int64), np.array(b, np.int64))
-    group = np.arange(len(lines))
     group[node] = root
     outside = group != np.bincount(group).argmax()
     outside[leaders] = False
@@ -204,27 +272,54 @@ def similar_links(lines: list[bytes], similarity: float, known: int = 0) -> tupl
     return np.array(a, np.int64), np.array(b, np.int64), leaders
 
 
+def _block_pairs(met: DataFrame, texts: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+    """(meeting, key, text): smaller meetings, in which every line outside the largest component of
+    one in ``met`` meets all lines of it. Each has about half of ``BLOCK_BYTES``."""
+    sized = (met.join(texts.groupBy("key").agg(F.max(F.octet_length("text")).alias("bytes")), "key")
+             .join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")))
+    rows, _ = scratch.put(sized)
+    blocks = lambda size: F.ceil(size * 4 / F.lit(BLOCK_BYTES)).cast("int")
+    each = rows.groupBy("meeting", "root").agg(F.sum("bytes").alias("bytes"))
+    plan = (each.groupBy("meeting").agg(F.max_by("root", F.struct("bytes", "root")).alias("largest"), F.sum("bytes").alias("all"), F.max("bytes").alias("most"))
+            .where(F.col("all") > F.col("most"))
+            .select("meeting", "largest", blocks(F.col("all")).alias("n_all"), blocks(F.col("all") - F.col("most")).alias("n_outside")))
+    dealt = rows.join(plan, "meeting")
+    own = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
+    every = dealt.select("meeting", "key", F.explode(F.sequence(F.lit(0), F.col("n_outside") - 1)).alias("i"), own("n_all").alias("j"))
+    outside = (dealt.where("root <> largest")
+               .select("meeting", "key", own("n_outside").alias("i"), F.explode(F.sequence(F.lit(0), F.col("n_all") - 1)).alias("j")))
+    named = every.unionByName(outside).select(F.xxhash64("meeting", F.col("i").cast("long"), F.col("j").cast("long")).alias("meeting"), "key").distinct()
+    return named.join(texts, "key").select("meeting", "key", "text")
+
+
 def line_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """(doc_id, line, kept, keep_doc_id, keep_line): one row per line that is not blank.
 
     Lines are numbered from 0; the last two columns name the line that stays for it."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, lines, size, known = [], [], 0, 0
-        for _, last, run in _runs(batches):
+    def compare(batches: Iterator[pa.RecordBatch], block_bytes: float = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+        links = lambda a, b, wide: pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array([wide] * len(a), pa.bool_())], names=["a", "b", "wide"])
+        keys, lines, size, known, wide = [], [], 0, 0, False
+        for meeting, last, run in _runs(batches):
             for key, line in zip(run.column(1).to_pylist(), run.column(2).to_pylist()):
                 if not keys or keys[-1] != key:
                     keys.append(key)
                     lines.append(line)
                     size += len(line)
-            if last or size > BLOCK_BYTES:
+            if last or size > block_bytes:
                 if len(keys) > 1:
                     a, b, leaders = similar_links(lines, similarity, known)
                     own = np.array(keys)
-                    yield pa.RecordBatch.from_arrays([pa.array(own[a]), pa.array(own[b])], names=["a", "b"])
+                    yield links(own[a], own[b], False)
+                    # Leaders save the second pass work; a quarter of a block leaves room for new lines.
+                    room = np.cumsum([len(lines[k]) for k in leaders]) <= block_bytes / 4
+                    leaders = [k for k, fits in zip(leaders, room.tolist()) if fits]
                     keys, lines = [keys[k] for k in leaders], [lines[k] for k in leaders]
+                if not last and not wide:
+                    wide = True
+                    yield links([meeting], [meeting], True)
                 if last:
-                    keys, lines = [], []
+                    keys, lines, wide = [], [], False
                 size, known = sum(map(len, lines)), len(lines)
 
     scratch = Scratch(docs.sparkSession, "fuzzy-lines")
@@ -234,9 +329,15 @@ def line_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     met = (texts.mapInArrow(_banded, "band long, key long").repartition("band")
            .sortWithinPartitions("band").mapInArrow(_meetings, "meeting long, key long"))
     met, _ = scratch.put(met.distinct())
-    links = (met.join(texts, "key").select("meeting", "key", "text").repartition("meeting").sortWithinPartitions("meeting", "key")
-             .mapInArrow(compare, "a long, b long"))
+    found, _ = scratch.put(met.join(texts, "key").select("meeting", "key", "text").repartition("meeting").sortWithinPartitions("meeting", "key")
+                           .mapInArrow(compare, "a long, b long, wide boolean"))
+    links, wide = found.where("not wide").select("a", "b"), found.where("wide").select(F.col("a").alias("meeting"))
     roots = connected_components(links, scratch)
+    if not wide.isEmpty():
+        pairs = _block_pairs(met.join(wide, "meeting"), texts, roots, scratch)
+        more = (pairs.repartition("meeting").sortWithinPartitions("meeting", "key")
+                .mapInArrow(lambda batches: compare(batches, float("inf")), "a long, b long, wide boolean"))
+        roots = connected_components(roots.toDF("a", "b").unionByName(more.select("a", "b")), scratch)
     named = (lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
              .join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")))
     kept = named.groupBy("root").agg(F.min("first").alias("keep"))
