@@ -2,6 +2,8 @@
 
 Each stage takes the session, the documents so far and the folder of the tables. Its result is
 written as Parquet and read again for the next stage.
+
+Stages decide row by row: document ids may be NULL or repeated, and only order rows in a group.
 """
 
 from __future__ import annotations
@@ -15,29 +17,43 @@ from tidemark.llm.scratch import Scratch
 from tidemark.sources.parquet import read_table
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``__row``, written once so that every read finds the same numbers."""
+    return Scratch(spark, "rows").put(docs.withColumn("__row", F.monotonically_increasing_id()))[0]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language the models reject: no letters, or like none of them."""
-    models = langid.train(docs.where(~langid.held_out(F.col("doc_id"))))
+    models = langid.train(docs.where(~F.coalesce(langid.held_out(F.col("doc_id")), F.lit(False))))
     names = ("__language", "__score", "__entropy", "__accepted")
     return langid.identify(docs, models, names=names).where("__accepted").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with the same text, keep the one with the largest id."""
-    return exact_dedup.drop_duplicates(docs)
+    rows = numbered(spark, docs)
+    groups = exact_dedup.duplicate_groups(rows, "__row").select(F.col("doc_id").alias("__row"), "keep_id")
+    kept = (rows.select("__row", "doc_id").join(groups, "__row")
+            .groupBy("keep_id").agg(F.max(F.struct("doc_id", "__row")).alias("kept")).select("kept.__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, words_each=4, distance=4)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(spark, docs)
+    groups = (simhash.near_duplicate_groups(rows, "__row", words_each=4, distance=4)
+              .select(F.col("doc_id").alias("__row"), "component_id"))
+    # A NULL id counts as larger than any other.
+    kept = (rows.select("__row", "doc_id").join(groups, "__row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("kept")).select("kept.__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that leak a benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(spark, docs)
+    leaks = decontamination.benchmark_leaks(rows, read_table(spark, folder, "benchmark"), "__row")
+    return rows.join(leaks.select(F.col("doc_id").alias("__row")).distinct(), "__row", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

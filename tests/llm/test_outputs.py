@@ -163,3 +163,20 @@ def test_pipeline_keeps_clean_documents(spark):
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.count()
     assert corpus_pipeline.run(spark, folder).count() == pieces.count()
+
+
+def test_stages_decide_by_row(spark):
+    """Made-up documents with NULL, repeated and shared ids."""
+    folder = data_dir("sf0.001")
+    item = max((r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").select("text").collect()), key=len)
+    words = [f"word{k}" for k in range(400)]
+    near, other = " ".join(words), " ".join(reversed(words))
+    run = lambda stage, rows: sorted(map(tuple, stage(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), folder).collect()), key=str)
+    exact = [(1, near), (1, near), (None, near), (1, other), (None, "one"), (None, "one")]
+    assert run(corpus_pipeline.without_copies, exact) == sorted([(1, near), (1, other), (None, "one")], key=str)
+    # Upper case and spaces do not change a fingerprint.
+    copies = [(None, near), (None, near.upper()), (None, near + " "), (3, other), (5, other.upper()), (5, "a clean row of its own")]
+    left = run(corpus_pipeline.without_near_copies, copies)
+    assert len(left) == 3 and (3, other) in left and (5, "a clean row of its own") in left
+    leaks = [(None, item), (7, item), (7, near), (None, other)]
+    assert run(corpus_pipeline.without_benchmark, leaks) == sorted([(7, near), (None, other)], key=str)
