@@ -95,6 +95,24 @@ def test_licence_rules_have_their_gate_word_and_suppress_contained_ones():
     assert found("CC BY-SA 4.0") == ["cc-by-sa-4.0", "cc-by"]
     assert found("Released under the MIT license.") == ["mit"]
     assert found("a gentle summer permit") == []
+    for text in ("published, broadcast, rewritten or redistributed", "reproduced", "copied or redistributed"):
+        assert found(f"This material may not be {text}.") == ["proprietary"]
+
+
+def always_has(parsed, mark):
+    """Whether every match of a parsed pattern contains the character ``mark``."""
+    for kind, value in parsed:
+        name = str(kind)
+        if (name == "LITERAL" and value == mark or name == "BRANCH" and all(always_has(x, mark) for x in value[1])
+                or name == "SUBPATTERN" and always_has(value[-1], mark) or name == "MAX_REPEAT" and value[0] and always_has(value[2], mark)):
+            return True
+    return False
+
+
+def test_every_alternative_of_a_licence_rule_has_its_gate_word():
+    rules = [rule for own in licenses._rules().values() for rule in own]
+    marked = [re.sub(rf"\b{rule.word.decode()}\b", "\x01", rule.pattern.pattern.decode()) for rule in rules]
+    assert [rule.pattern.pattern for rule, text in zip(rules, marked) if not always_has(re._parser.parse(text), 1)] == []
 
 
 def test_benchmark_leaks(spark):

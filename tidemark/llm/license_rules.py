@@ -66,7 +66,7 @@ gpl 3 gpl gnu gpl
 classpath-exception 7 linking linking this library statically or dynamically with other modules is making a combined work
 classpath-exception 5 classpath (?:with )?classpath exception(?: 2 0)?
 gcc-exception 5 gcc (?:with )?gcc (?:runtime library )?exception(?: 3 1)?
-lgpl 9 lesser gnu (?:lesser|library) general public license
+lgpl 9 gnu gnu (?:lesser|library) general public license
 lgpl 9 library gnu library general public license
 lgpl-2.0 5 lgpl (?:spdx license identifier )?lgpl 2 0
 lgpl-2.1 9 lesser gnu lesser general public license ~version 2 1
@@ -218,7 +218,9 @@ qpl-1.0 3 public q public licen[cs]e
 llama 3 llama llama \\d? ?\\d? ?community licen[cs]e
 openrail 3 openrail (?:creativeml )?(?:bigscience )?openrail(?: m)?
 proprietary 7 proprietary (?:confidential and proprietary|proprietary and confidential)
-proprietary 7 reproduced (?:may|shall|must) not be (?:published broadcast rewritten or redistributed|reproduced|copied or redistributed)
+proprietary 7 broadcast (?:may|shall|must) not be published broadcast rewritten or redistributed
+proprietary 7 reproduced (?:may|shall|must) not be reproduced
+proprietary 7 copied (?:may|shall|must) not be copied or redistributed
 proprietary 7 prohibited unauthori[sz]ed (?:copying|reproduction|use|distribution) ~is strictly prohibited
 proprietary 7 written without (?:the )?(?:express |prior )*written (?:permission|consent)
 proprietary 5 licenseref licenseref \\w+
