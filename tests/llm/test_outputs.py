@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -23,7 +24,6 @@ from tidemark.llm.tokens import TextEncoder
 
 def plain_ids(path, text):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in text]
 
 
@@ -34,12 +34,26 @@ def crc(ids):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_words_give_the_tokenizer_s_ids(tokenizer_dir, odd_texts, name):
     path = os.path.join(tokenizer_dir, name)
-    texts = [*odd_texts, "it's  two\t spaces \n\n and   \u00a0more ", "a\x1cb c", " lead", "trail  ", "<|endoftext|> x", "Ünï don't\r\n42,5!?", "e\u0301 \u0301"]
+    texts = [*odd_texts, "it's  two\t spaces \n\n and   \u00a0more ", "a\x1cb c", " lead", "trail  ", "<|endoftext|> x", "a <|endoftext|> b", "a<|endoftext|>b <|endoftext", "Ünï don't\r\n42,5!?", "e\u0301 \u0301"]
     rng = random.Random(1)
     texts += ["".join(rng.choices(" \n\t'sabé.,!1\u3000\x1f\u2028Σς中", k=60)) for _ in range(300)]
     assert [np.frombuffer(x, "<u4").tolist() for x in TextEncoder(path).encode(texts)] == plain_ids(path, texts)
 
 
+def test_idle_encoders_release_their_words(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.tokens.IDLE_SECONDS", 0.1)
+    encoder = TextEncoder.shared(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    ids = encoder.encode(["two words"])
+    time.sleep(1.5)
+    assert not encoder.words and encoder.encode(["two words"]) == ids
+
+
+def test_special_tokens_as_text(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    ids = np.frombuffer(TextEncoder(path, special_as_text=True).encode(["a <|endoftext|> b"])[0], "<u4")
+    assert 50256 not in ids and Tokenizer.from_file(path).decode(ids.tolist()) == "a <|endoftext|> b"
+
+
 def test_token_files(spark, tokenizer_dir, tmp_path, odd_texts):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     docs = corpus(spark, odd_texts).repartition(4)
