@@ -43,17 +43,26 @@ def test_exact_groups(spark, odd_texts):
 def test_buckets_spill_and_keep_every_record():
     texts = [f"text {k % 700}".encode() * 20 for k in range(5000)]
     batches = (pa.record_batch({"text": pa.array(texts[a:a + 100]), "part": pa.array(range(a, a + 100))}) for a in range(0, 5000, 100))
-    found = list(exact_dedup.buckets(exact_dedup._hashed(batches), 20_000))
+    found = list(exact_dedup.buckets(exact_dedup._hashed(batches), 5_000))
     assert len(found) > 16
     home = defaultdict(set)
     for k, bucket in enumerate(found):
-        for batch in bucket:
-            for text in batch.column("text").to_pylist():
-                home[text].add(k)
-    assert sorted(v for bucket in found for b in bucket for v in b.column("part").to_pylist()) == list(range(5000))
+        for text in bucket.table.texts:
+            home[text].add(k)
+        assert sum(map(len, bucket.table.texts)) <= 5_000
+        for group, part in zip(bucket.groups.tolist(), bucket.column("part").to_pylist()):
+            assert bucket.table.texts[group] == texts[part]
+    assert sorted(v for bucket in found for v in bucket.column("part").to_pylist()) == list(range(5000))
     assert all(len(where) == 1 for where in home.values())
 
 
+def test_a_repeated_text_takes_its_size_once():
+    hot = b"x" * 10_000
+    batches = (pa.record_batch({"text": pa.array([hot] * 20 + [b"own %d" % a]), "part": pa.array(range(21))}) for a in range(50))
+    (bucket,) = exact_dedup.buckets(exact_dedup._hashed(batches), 20_000)
+    assert len(bucket.groups) == 50 * 21 and len(bucket.table.texts) == 51
+
+
 def test_table_compares_contents_of_equal_hashes():
     table = exact_dedup.ContentTable(4)
     groups = [table.group(text, 5) for text in (b"a", b"b", b"a", b"c", b"b", b"d", b"e")]

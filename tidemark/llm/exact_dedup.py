@@ -1,8 +1,8 @@
 """Exact deduplication by Grace hashing.
 
-Records are partitioned by a hash of their text. A partition that does not fit its memory
-budget is split by further hash bits into spill files, again and again, until each bucket fits
-an open-addressing table. The table compares complete texts; a hash alone never decides.
+Records are partitioned by a hash of their text. A partition whose distinct texts do not fit
+the memory budget is split by further hash bits into spill files, again and again, until each
+bucket fits an open-addressing table. The table compares complete texts; a hash alone never decides.
 
 Copies collapse twice: inside each input partition, then, after a shuffle of the remaining
 texts, across partitions. One text that makes up a third of all rows thus reaches the shuffle
@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -69,25 +70,40 @@ class ContentTable:
             self.slots[at] = k
 
 
-def buckets(batches: Iterator[pa.RecordBatch], bucket_bytes: int = BUCKET_BYTES, level: int = 0) -> Iterator[list[pa.RecordBatch]]:
+@dataclass
+class Bucket:
+    """Records whose distinct texts fit the memory budget."""
+
+    table: ContentTable
+    groups: np.ndarray
+    rest: list[pa.RecordBatch]
+
+    def column(self, name: str) -> pa.Array:
+        return pa.concat_arrays([b.column(name) for b in self.rest])
+
+
+def buckets(batches: Iterator[pa.RecordBatch], bucket_bytes: int = BUCKET_BYTES, level: int = 0) -> Iterator[Bucket]:
     """Split records (first column ``text``, second ``hash``) into buckets of ``bucket_bytes``.
 
+    Equal texts collapse as they are read, so a text counts once however often it is repeated.
     What fits stays in memory. The rest goes to one spill file for each value of the next hash
-    bits, and each file is split again if need be. A bucket whose records all share one hash
-    cannot be split further and passes whole. Spill files live in the task's own temporary
+    bits, and each file is split again if need be. Spill files live in the task's own temporary
     folder and are gone when the task ends or fails."""
-    held, size = [], 0
+    table, groups, rest, size = ContentTable(), [], [], 0
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
+        before = len(table.texts)
+        digests = batch.column(1).to_numpy().view(np.uint64).tolist()
+        groups.append(np.fromiter(map(table.group, batch.column(0).to_pylist(), digests), np.int64, batch.num_rows))
+        rest.append(batch.select(batch.schema.names[1:]))
+        size += sum(map(len, table.texts[before:]))
         if size > bucket_bytes and level < 64:
             break
     else:
-        if held:
-            yield held
+        if rest:
+            yield Bucket(table, np.concatenate(groups), rest)
         return
     with tempfile.TemporaryDirectory(prefix="grace-") as folder:
-        schema = held[0].schema
+        schema = batch.schema
         paths = [os.path.join(folder, str(k)) for k in range(1 << _FANOUT_BITS)]
         options = pa.ipc.IpcWriteOptions(compression="lz4")
         files = [pa.ipc.new_stream(pa.OSFile(p, "wb"), schema, options=options) for p in paths]
@@ -97,8 +113,10 @@ def buckets(batches: Iterator[pa.RecordBatch], bucket_bytes: int = BUCKET_BYTES,
             for k in np.unique(bits).tolist():
                 files[k].write_batch(batch.filter(pa.array(bits == k)))
 
-        while held:
-            spill(held.pop())
+        while rest:
+            own, others = groups.pop().tolist(), rest.pop()
+            spill(pa.RecordBatch.from_arrays([pa.array([table.texts[k] for k in own], pa.binary()), *others.columns], schema=schema))
+        del table
         for batch in batches:
             spill(batch)
         for f in files:
@@ -118,19 +136,6 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([text, pa.array(digests.view(np.int64)), *(batch.column(n) for n in rest)], names=["text", "hash", *rest])
 
 
-def _groups(bucket: list[pa.RecordBatch]) -> tuple[ContentTable, np.ndarray]:
-    """The distinct texts of a bucket, and the group of each of its rows."""
-    table, groups = ContentTable(), []
-    for batch in bucket:
-        digests = batch.column(1).to_numpy().view(np.uint64).tolist()
-        groups.append(np.fromiter(map(table.group, batch.column(0).to_pylist(), digests), np.int64, batch.num_rows))
-    return table, np.concatenate(groups)
-
-
-def _column(bucket: list[pa.RecordBatch], name: str) -> pa.Array:
-    return pa.concat_arrays([b.column(name) for b in bucket])
-
-
 def _largest(ids: pa.Array, groups: np.ndarray, n: int) -> np.ndarray:
     out = np.full(n, np.iinfo(np.int64).min)
     np.maximum.at(out, groups, pc.fill_null(ids, np.iinfo(np.int64).min).to_numpy(zero_copy_only=False))
@@ -144,8 +149,8 @@ def _ids(values: np.ndarray) -> pa.Array:
 def _collapse_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row with its local group; the text stays on one row of a group only."""
     for bucket in buckets(_hashed(batches)):
-        table, groups = _groups(bucket)
-        ids, parts = _column(bucket, "doc_id"), _column(bucket, "part")
+        table, groups = bucket.table, bucket.groups
+        ids, parts = bucket.column("doc_id"), bucket.column("part")
         n = len(table.texts)
         largest, sizes = _largest(ids, groups, n), np.bincount(groups, minlength=n)
         first = np.full(n, len(groups))
@@ -173,12 +178,12 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import hashlib
 
     for bucket in buckets(_hashed(batches)):
-        table, groups = _groups(bucket)
+        table, groups = bucket.table, bucket.groups
         n = len(table.texts)
-        largest = _largest(_column(bucket, "largest"), groups, n)
-        sizes = np.bincount(groups, _column(bucket, "size").to_numpy(), minlength=n).astype(np.int64)
+        largest = _largest(bucket.column("largest"), groups, n)
+        sizes = np.bincount(groups, bucket.column("size").to_numpy(), minlength=n).astype(np.int64)
         digests = np.array([hashlib.sha256(t).hexdigest() for t in table.texts], object)
-        yield pa.RecordBatch.from_arrays([_column(bucket, "part"), _column(bucket, "name"), _column(bucket, "rank"), _ids(largest[groups]),
+        yield pa.RecordBatch.from_arrays([bucket.column("part"), bucket.column("name"), bucket.column("rank"), _ids(largest[groups]),
                                           pa.array(sizes[groups]), pa.array(digests[groups], pa.string())],
                                          names=["part", "hash", "rank", "keep_id", "group_size", "text_sha256"])
 
@@ -187,13 +192,16 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """(doc_id, keep_id, group_size, kept, text_sha256), one row per input row."""
     scratch = Scratch(docs.sparkSession, "exact-dedup")
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.spark_partition_id().alias("part"), F.col(text).cast("string").alias("text"))
-    local, _ = scratch.put(rows.mapInArrow(
+    local, path = scratch.put(rows.mapInArrow(
         _collapse_locally, "doc_id long, part int, hash long, rank int, text string, largest long, size long"))
     leaders = local.where(F.col("text").isNotNull()).select("part", F.col("hash").alias("name"), "rank", "text", "largest", "size")
     merged = (leaders.repartition("name").mapInArrow(
         _merge, "part int, hash long, rank int, keep_id long, group_size long, text_sha256 string"))
-    return (local.select("doc_id", "part", "hash", "rank").join(merged, ["part", "hash", "rank"])
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+    found, _ = scratch.put(local.select("doc_id", "part", "hash", "rank").join(merged, ["part", "hash", "rank"])
+                           .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+    # The result is small; the copy of the texts can go.
+    scratch.drop(path)
+    return found
 
 
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
