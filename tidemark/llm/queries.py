@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, exact_dedup, fuzzy_lines, langid, licenses, packing, simhash, token_files, warc
+from tidemark.llm import decontamination, exact_dedup, fill_middle, fuzzy_lines, langid, licenses, packing, simhash, token_files, warc
 from tidemark.llm.scratch import Scratch
 from tidemark.sources.parquet import read_table
 
@@ -77,3 +77,8 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
 def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every document with the nearly equal line that stays for it."""
     return fuzzy_lines.line_classes(read_table(spark, folder, "documents"))
+
+
+def middle_transformation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of its output and of the text restored from it."""
+    return fill_middle.digests(read_table(spark, folder, "documents"))
