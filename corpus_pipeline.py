@@ -4,6 +4,7 @@ Each stage takes the session, the documents so far and the folder of the tables.
 written as Parquet and read again for the next stage.
 
 Stages decide row by row: document ids may be NULL or repeated, and only order rows in a group.
+NULL and empty texts have no language and go in the first stage; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, exact_dedup, langid, packing, simhash
 from tidemark.llm.queries import tokenizer_path
-from tidemark.llm.scratch import Scratch
+from tidemark.llm.scratch import Scratch, temporary_tables
 from tidemark.sources.parquet import read_table
 
 
@@ -75,7 +76,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     scratch = Scratch(spark, "corpus")
     docs, before = read_table(spark, folder, "documents"), None
     for _, stage in STAGES:
-        docs, path = scratch.put(stage(spark, docs, folder))
+        with temporary_tables():
+            docs, path = scratch.put(stage(spark, docs, folder))
         if before:
             scratch.drop(before)
         before = path
