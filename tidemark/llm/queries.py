@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, exact_dedup, fill_middle, fuzzy_lines, langid, licenses, packing, simhash, token_files, warc
+from tidemark.llm import decontamination, exact_dedup, fill_middle, fuzzy_lines, langid, licenses, packing, repeated_spans, simhash, token_files, warc
 from tidemark.llm.scratch import Scratch
 from tidemark.sources.parquet import read_table
 
@@ -82,3 +82,8 @@ def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def middle_transformation(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fill-in-the-middle form, with digests of its output and of the text restored from it."""
     return fill_middle.digests(read_table(spark, folder, "documents"))
+
+
+def without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 words and more that an earlier document has."""
+    return repeated_spans.drop_repeated_spans(read_table(spark, folder, "documents"), with_text=False)
