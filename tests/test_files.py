@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from tests.oracle import rows_of
 from tidemark.sources import files
+from tidemark.sources.storage import read_partition
 
 
 def test_delimited_round_trip_and_file_count(spark, tmp_path):
@@ -33,3 +37,11 @@ def test_partitioned_layouts_agree(spark, tmp_path):
         back = files.read_partition(spark, path, "id bigint, v string, k string")
         assert sorted(rows_of(back.select("id", "k", "v")), key=repr) == sorted(rows_of(df.select("id", "k", "v")), key=repr)
         assert sorted(p for p in os.listdir(path) if p.startswith("k=")) == [f"k={i}" for i in range(7)]
+
+
+def test_tasks_read_one_partition_of_a_table(spark, tmp_path):
+    folder = str(tmp_path / "t")
+    spark.range(10).withColumn("part", F.expr("int(id % 3)")).write.partitionBy("part").parquet(folder)
+    schema = pa.schema([("id", pa.int64())])
+    assert sorted(read_partition(folder, "part", 1, schema)["id"].to_pylist()) == [1, 4, 7]
+    assert read_partition(folder, "part", 5, schema).num_rows == 0

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyarrow import fs
+import pyarrow as pa
+from pyarrow import dataset, fs
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
@@ -24,3 +25,11 @@ def open_input(path: str):
     """A seekable binary file."""
     store, name = _resolve(path)
     return store.open_input_file(name)
+
+
+def read_partition(folder: str, column: str, value: int, schema: pa.Schema) -> pa.Table:
+    """The rows that a Parquet table has for one value of its partition column, inside a task."""
+    store, name = _resolve(f"{folder}/{column}={value}")
+    if store.get_file_info(name).type != fs.FileType.Directory:
+        return schema.empty_table()
+    return dataset.dataset(name, schema=schema, filesystem=store, format="parquet").to_table()
