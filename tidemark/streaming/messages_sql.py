@@ -5,9 +5,9 @@ message still counts, so the final result equals the query run over the whole lo
 from __future__ import annotations
 
 _DECODED = """
-(SELECT topic, "partition", "offset", broker_time, CASE WHEN ok THEN j ELSE '{}' END AS v, ok
+(SELECT topic, "partition", "offset", broker_time, key, value, CASE WHEN ok THEN j ELSE '{}' END AS v, ok
  FROM (SELECT *, json_type(j) = 'OBJECT' AS ok
-       FROM (SELECT topic, "partition", "offset", "timestamp" AS broker_time,
+       FROM (SELECT topic, "partition", "offset", "timestamp" AS broker_time, key, value,
                     CASE WHEN json_valid(decode(value)) THEN decode(value) ELSE 'null' END AS j
              FROM sale_messages WHERE topic = 'sales')))
 """
@@ -24,6 +24,14 @@ SALE_MESSAGE_DECODE_SQL = f"SELECT \"partition\", \"offset\", broker_time, {_FIE
 
 _EVENTS = f"(SELECT {_FIELDS} FROM {_DECODED})"
 
+# Messages with equal keys and values are one event; without a key each is its own.
+SALE_EVENTS_TABLE_SQL = f"""
+SELECT message_key, product_name, amount, event_time, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM (SELECT key AS message_key, {_FIELDS} FROM {_DECODED}
+      QUALIFY key IS NULL OR row_number() OVER (PARTITION BY key, value ORDER BY "partition", "offset") = 1)
+WHERE product_name IS NOT NULL AND event_time IS NOT NULL
+"""
+
 
 def _window(col: str, size: int) -> str:
     start = f"to_timestamp(floor(epoch({col}) / {size}) * {size})"
