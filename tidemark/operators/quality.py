@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,3 +47,17 @@ def split_violations(df: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFr
     bad = tagged.where(F.size("failed_checks") > 0)
     good = tagged.where(F.size("failed_checks") == 0).drop("failed_checks")
     return good, bad
+
+
+def count_during_write(df: DataFrame, conditions: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """``df`` unchanged, counting the rows that meet each condition while they pass by.
+
+    Write the result, then ask for the counts (``store_counts``): no second pass over the input."""
+    counts = Observation()
+    return df.observe(counts, *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in conditions.items()]), counts
+
+
+def store_counts(spark: SparkSession, counts: Observation, path: str) -> DataFrame:
+    """Store the counts of a finished write as a table of ``name`` and ``rows``."""
+    spark.createDataFrame(sorted(counts.get.items()), "name string, rows bigint").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema("name string, rows bigint").parquet(path)

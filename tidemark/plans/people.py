@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import bucketize, lenient_bigint, lenient_date
 from tidemark.operators.joins import band_join
+from tidemark.operators.quality import count_during_write, store_counts
 from tidemark.sources import files
 from tidemark.sources.parquet import read_table
 from tidemark.session import new_work_dir
@@ -66,12 +67,10 @@ def typed_people(people: DataFrame) -> DataFrame:
         lenient_date("birthdate").alias("birthdate"), lenient_date("registration_date").alias("registration_date"))
 
 
-def typing_failures(people: DataFrame) -> DataFrame:
-    """Per typed column, how many non-NULL texts failed to type (one row)."""
-    return people.agg(*[
-        F.count(F.when(F.col(c).isNotNull() & fn(c).isNull(), F.lit(1))).alias(f"{c}_failed")
-        for c, fn in (("salary", lenient_bigint), ("birthdate", lenient_date),
-                      ("registration_date", lenient_date))])
+def typing_failures() -> dict[str, Column]:
+    """Per typed column, whether a text is there that does not type."""
+    typed = {"salary": lenient_bigint, "birthdate": lenient_date, "registration_date": lenient_date}
+    return {c: F.col(c).isNotNull() & read(c).isNull() for c, read in typed.items()}
 
 
 def _people(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,9 +257,10 @@ def written_layout_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_people_text(spark: SparkSession, path: str, out_path: str) -> tuple[DataFrame, DataFrame]:
     """Read a comma-separated people file with a header (all strings, NULL as an empty
-    field), type it leniently, write it as Parquet, and return (typed rows read back, per
-    column count of values that failed to type)."""
+    field), type it leniently, write it as Parquet, and return (typed rows read back, a stored
+    table with the number of values per column that failed to type, counted while writing)."""
     text_schema = ", ".join(f"{c} string" for c in PEOPLE_COLUMNS)
     raw = files.read_delimited(spark, path, sep=",", header=True, schema=text_schema)
+    raw, counts = count_during_write(raw, typing_failures())
     typed_people(raw).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path), typing_failures(raw)
+    return spark.read.parquet(out_path), store_counts(spark, counts, f"{out_path.rstrip('/')}_failures")

@@ -60,6 +60,13 @@ counted AS (SELECT *, COUNT(*) FILTER (WHERE is_normal = FALSE) OVER (PARTITION
 SELECT patient_phone, patient_name, analysis_name, conclusion FROM counted WHERE n >= 2 AND is_normal = FALSE
 """
 
+# Blank cells do not tell an empty text from a missing one.
+LAB_REPORT_WORKBOOK_SQL = f"""
+SELECT NULLIF(patient_phone, '') AS patient_phone, NULLIF(patient_name, '') AS patient_name,
+       NULLIF(analysis_name, '') AS analysis_name, conclusion
+FROM ({LAB_SCREENING_SQL})
+"""
+
 LAB_VALUE_PARSE_FAILURES_SQL = f"""
 SELECT workbook, sheet, row_no, med_id, an_id, an_value FROM lab_results
 WHERE sheet = 'hard' AND an_id IN (SELECT id FROM lab_tests WHERE is_simple = 'N')
