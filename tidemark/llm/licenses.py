@@ -16,6 +16,7 @@ Rows and odd input:
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -55,6 +56,23 @@ def _rules() -> dict[bytes, list[Rule]]:
     return gated
 
 
+class OuterSpans:
+    """Spans of which none lies inside another, so that both their starts and their ends ascend."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, first: int, last: int) -> bool:
+        """Add a span unless it lies inside one that is there; those inside it leave."""
+        at = bisect_right(self.starts, first)
+        if at and self.ends[at - 1] >= last:
+            return False
+        low, high = bisect_left(self.starts, first), bisect_right(self.ends, last)
+        self.starts[low:max(low, high)], self.ends[low:max(low, high)] = [first], [last]
+        return True
+
+
 def detect(words: list[bytes], gated: dict[bytes, list[Rule]]) -> list[dict]:
     """The detections in a text's words that no other detection suppresses, in text order."""
     present = gated.keys() & set(words) if not gated.keys().isdisjoint(words) else ()
@@ -72,14 +90,11 @@ def detect(words: list[bytes], gated: dict[bytes, list[Rule]]) -> list[dict]:
     found.sort(key=lambda d: (d[0], -d[1], -d[2].priority, d[2].label))
     # Highest priority first, then longest: what lies inside an earlier one goes.
     ranked = sorted(range(len(found)), key=lambda k: (-found[k][2].priority, found[k][0] - found[k][1], k))
-    kept, spans = [], []
+    kept, spans = [], OuterSpans()
     for k in ranked:
         first, last, rule = found[k]
-        inside = any(a <= first and last <= b for a, b in spans)
-        if rule.always or not inside:
+        if spans.add(first, last) or rule.always:
             kept.append(k)
-        if not inside:
-            spans.append((first, last))
     return [{"label": r.label, "first": a, "last": b, "priority": r.priority, "always": r.always} for a, b, r in (found[k] for k in sorted(kept))]
 
 
