@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import text_slices
@@ -329,12 +329,15 @@ def line_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     met = (texts.mapInArrow(_banded, "band long, key long").repartition("band")
            .sortWithinPartitions("band").mapInArrow(_meetings, "meeting long, key long"))
     met, _ = scratch.put(met.distinct())
-    found, _ = scratch.put(met.join(texts, "key").select("meeting", "key", "text").repartition("meeting").sortWithinPartitions("meeting", "key")
+    # Slices of documents each sent their own copy of a common line; one is enough for a meeting.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    single = texts.withColumn("copy", copy).where("copy = 1").drop("copy")
+    found, _ = scratch.put(met.join(single, "key").select("meeting", "key", "text").repartition("meeting").sortWithinPartitions("meeting", "key")
                            .mapInArrow(compare, "a long, b long, wide boolean"))
     links, wide = found.where("not wide").select("a", "b"), found.where("wide").select(F.col("a").alias("meeting"))
     roots = connected_components(links, scratch)
     if not wide.isEmpty():
-        pairs = _block_pairs(met.join(wide, "meeting"), texts, roots, scratch)
+        pairs = _block_pairs(met.join(wide, "meeting"), single, roots, scratch)
         more = (pairs.repartition("meeting").sortWithinPartitions("meeting", "key")
                 .mapInArrow(lambda batches: compare(batches, float("inf")), "a long, b long, wide boolean"))
         roots = connected_components(roots.toDF("a", "b").unionByName(more.select("a", "b")), scratch)
