@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -29,7 +30,7 @@ def test_models_give_probabilities_and_reject_noise(spark, odd_texts):
     texts = ["the cat sat on the mat and looked at the rain"] * 5 + ["the dog ran over the hill to the old farm"] * 5
     other = ["der hund lief über den hügel zum alten hof", "die katze saß auf der matte und sah dem regen zu"] * 4
     rows = corpus(spark, texts).unionByName(corpus(spark, other, "de", 100)).unionByName(corpus(spark, ["no label"], None, 200))
-    models = langid.train(rows, min_share=0)
+    models = langid.train(rows)
     assert models.languages == ["de", "en"]
     # After any context, the probabilities of all known letters and one unknown add up to one.
     import numpy as np
@@ -109,6 +110,35 @@ def always_has(parsed, mark):
     return False
 
 
+def test_many_licence_phrases_in_one_text():
+    words = b"all rights reserved under the general public license cc by ".split() * 34_000
+    began = time.process_time()
+    found = licenses.detect(words, licenses._rules())
+    assert sum(d["always"] for d in found) >= 102_000 and time.process_time() - began < 10
+
+
+def test_outer_spans_against_a_plain_search():
+    rng = random.Random(2)
+    for _ in range(200):
+        outer, plain = licenses.OuterSpans(), []
+        for _ in range(40):
+            a = rng.randrange(30)
+            b = a + rng.randrange(8)
+            inside = any(x <= a and b <= y for x, y in plain)
+            assert outer.add(a, b) == (not inside)
+            plain += [] if inside else [(a, b)]
+
+
+def test_a_rare_language_keeps_its_documents(spark):
+    # Invented words: one language has a hundredth of the other's rows.
+    rng = random.Random(8)
+    say = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(60))
+    rows = [(k, say("aeioulmnrst"), "xa") for k in range(3000)] + [(k, say("жзийклмноп"), "xb") for k in range(3000, 3030)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = langid.identify(docs, langid.train(docs, calibration_rows=100)).where("lang = 'xb'").collect()
+    assert all(r.accepted and r.lang_pred == "xb" for r in found)
+
+
 def test_every_alternative_of_a_licence_rule_has_its_gate_word():
     rules = [rule for own in licenses._rules().values() for rule in own]
     marked = [re.sub(rf"\b{rule.word.decode()}\b", "\x01", rule.pattern.pattern.decode()) for rule in rules]

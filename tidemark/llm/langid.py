@@ -4,9 +4,9 @@ Every language gets a character 4-gram model. All models share one table per ord
 64-bit hashes of the n-grams, and beside each hash one log-probability per language, so that
 a text is scored for all languages with one search per character.
 
-Counts cover every labelled row. N-grams that make up less than ``min_share`` of a language's
-characters leave its table, which therefore holds at most ``1 / min_share`` of them, however
-large the corpus is.
+Counts cover every labelled row, and every n-gram that occurs has its place in the tables. They
+grow with the letter combinations of the languages, not with the documents, and take about 40
+bytes a combination and 8 more for each language in every task.
 
 Rows and odd input:
 
@@ -231,14 +231,12 @@ class LanguageModels:
         return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, letter)], score, np.where(letter, lowest, np.nan), accepted
 
 
-def train(rows: DataFrame, text: str = "text", lang: str = "lang", min_share: float = 2e-6,
-          calibration_rows: int = 4000) -> LanguageModels | None:
+def train(rows: DataFrame, text: str = "text", lang: str = "lang", calibration_rows: int = 1000) -> LanguageModels | None:
     """Fit the models on all labelled rows; None if there is no labelled text.
 
-    The rejection limits are set on about ``calibration_rows`` of these rows."""
-    counts = count_grams(rows, text, lang)
-    counts = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("total")), "lang")
-    table = counts.where(F.col("n") >= F.col("total") * min_share).select("lang", "gram", "n").toArrow()
+    The rejection limits are set on about ``calibration_rows`` rows of each language, or on all
+    of a language that has fewer."""
+    table = count_grams(rows, text, lang).toArrow()
     names = table.column("lang").to_pylist()
     if not names:
         return None
@@ -248,11 +246,9 @@ def train(rows: DataFrame, text: str = "text", lang: str = "lang", min_share: fl
     order = np.lexsort((grams, where))
     grams, n, where = grams[order], n[order], where[order]
     models = LanguageModels.fit([(str(name), grams[where == k], n[where == k]) for k, name in enumerate(langs)])
-    labelled = rows.where(F.col(lang).isin(models.languages) & F.col(text).isNotNull())
-    share = min(1.0, calibration_rows / max(1, labelled.count()))
-    some = labelled.select(F.col(text), F.col(lang)).sample(share, seed=7).limit(2 * calibration_rows).toArrow()
-    if not some.num_rows:
-        some = labelled.select(F.col(text), F.col(lang)).limit(1).toArrow()
+    labelled = rows.where(F.col(lang).isin(models.languages) & F.col(text).isNotNull()).select(F.col(text), F.col(lang))
+    shares = {r[0]: min(1.0, calibration_rows / r[1]) for r in labelled.groupBy(lang).count().collect()}
+    some = labelled.sampleBy(lang, shares, seed=7).toArrow()
     models.calibrate(some.column(0).to_pylist(), some.column(1).to_pylist())
     return models
 
