@@ -147,3 +147,20 @@ def test_violating_keys_listed_per_check(spark):
     assert sorted(r[0] for r in violating_keys(dim, "k", "keys_with_several_current").collect()) == [1, 3]
     assert [r[0] for r in violating_keys(dim, "k", "keys_without_current").collect()] == [2]
     assert [tuple(r) for r in violating_keys(dim, "k", "repeated_versions").collect()] == [(3, 1)]
+
+
+def test_load_joins_the_sales_once_and_leaves_no_work_tables(spark, tmp_path, monkeypatch):
+    import os
+
+    from tidemark.session import work_root
+
+    joined = []
+    extend = mart.extend_sales
+    monkeypatch.setattr(mart, "extend_sales", lambda star, **more: joined.append(1) or extend(star, **more))
+    work = os.path.join(work_root(spark).removeprefix("file:"), "tidemark")
+    folders = lambda: {f for f in os.listdir(work) if f.startswith("mart_")} if os.path.isdir(work) else set()
+    before = folders()
+    star = mart.read_star(spark, data_dir("sf0.001"))
+    mart.load_mart_day(spark, star, "mart_probe", str(tmp_path / "mart"), dt.date(2025, 1, 15), 1)
+    assert len(joined) == 1 and folders() == before
+    spark.sql("DROP TABLE mart_probe")

@@ -138,3 +138,25 @@ def test_neighbors_with_a_composite_key(spark):
     want = df.select("a", "b", "t", F.lag("v").over(w).alias("prev_v"), F.lead("t").over(w).alias("next_t"))
     cols = ["a", "b", "t", "prev_v", "next_t"]
     assert sorted(rows_of(got.select(*cols)), key=repr) == sorted(rows_of(want.select(*cols)), key=repr)
+
+
+def test_interval_join_of_many_bands(spark):
+    import numpy as np
+
+    from tidemark.operators.joins import band_join
+
+    # Bands of very different lengths, some of them overlapping, inverted or without a bound.
+    rng = np.random.default_rng(5)
+    low = rng.integers(-(10**6), 10**6, 100_000)
+    high = low + (10 ** rng.uniform(0, 3, len(low))).astype(int) - 2
+    high[:3] = 10**6
+    bands = spark.createDataFrame([(k, int(a), int(b)) for k, (a, b) in enumerate(zip(low, high))] + [(-1, None, 5)], "band int, low long, high long")
+    values = [None, *rng.integers(-(10**6) - 50, 10**6 + 50, 300).tolist(), *[7] * 50, int(low[9]), int(high[9]), 10**9]
+    df = spark.createDataFrame([(v, k) for k, v in enumerate(values)], "v long, n int")
+    joined = band_join(df, bands, "v", "low", "high", broadcast=False)
+    want = []
+    for n, v in enumerate(values):
+        hits = np.flatnonzero((low <= v) & (v <= high)).tolist() if v is not None else []
+        want += [(v, n, k) for k in hits or [None]]
+    assert sorted(((r.v, r.n, r.band) for r in joined.collect()), key=str) == sorted(want, key=str)
+    assert joined.columns == ["v", "n", "band", "low", "high"] and "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 
+import pytest
+
 from tests.conftest import data_dir
 from tests.oracle import rows_of
 from tidemark.plans import tables
 from tidemark.sources import catalog
+from tidemark.sources.parquet import materialize, temporary_tables
 
 
 def test_text_table_round_trip_keeps_rows_and_drop_removes_files(spark):
@@ -35,3 +39,42 @@ def test_empty_string_null_and_spaces_survive_text(spark, tmp_path):
     assert sorted(rows_of(spark.table("text_probe"))) == sorted(rows_of(df))
     catalog.drop_table(spark, "text_probe")
     assert os.listdir(tmp_path / "t")
+
+
+def test_loading_files_is_all_or_nothing(spark, tmp_path):
+    # Made-up tables of single numbers, in files with given names.
+    def put(folder, **files):
+        for name, value in files.items():
+            spark.range(value, value + 1).coalesce(1).write.parquet(str(tmp_path / "raw" / folder / name))
+            (part,) = (tmp_path / "raw" / folder / name).glob("part-*")
+            (tmp_path / folder).mkdir(exist_ok=True)
+            part.rename(tmp_path / folder / f"{name}.parquet")
+
+    location = tmp_path / "table"
+    catalog.create_table(spark, "load_probe", spark.range(1).schema, location=str(location))
+    rows = lambda: sorted(r[0] for r in spark.table("load_probe").collect())
+    put("first", a=1, b=2)
+    assert catalog.load_files(spark, str(tmp_path / "first"), "load_probe") == 2 and rows() == [1, 2]
+    assert catalog.load_files(spark, str(tmp_path / "first"), "load_probe") == 0
+
+    # One of the names is taken: the other file stays where it is.
+    put("second", b=3, c=4)
+    with pytest.raises(FileExistsError):
+        catalog.load_files(spark, str(tmp_path / "second"), "load_probe")
+    assert len(list((tmp_path / "second").glob("*.parquet"))) == 2 and rows() == [1, 2]
+
+    # A load that stopped after its first file is finished by the next one.
+    put("third", d=5, e=6)
+    (location / "_load-broken.json").write_text(json.dumps({"path": str(tmp_path / "third"), "names": ["d.parquet", "e.parquet"]}))
+    (tmp_path / "third" / "d.parquet").rename(location / "loaded-d.parquet")
+    put("fourth", f=7)
+    assert catalog.load_files(spark, str(tmp_path / "fourth"), "load_probe") == 1 and rows() == [1, 2, 5, 6, 7]
+    catalog.drop_table(spark, "load_probe")
+
+
+def test_temporary_tables_go_with_their_block(spark):
+    with pytest.raises(ZeroDivisionError), temporary_tables(spark):
+        kept = materialize(spark.range(3), "probe").inputFiles()[0].removeprefix("file:")
+        assert os.path.exists(kept)
+        1 / 0
+    assert not os.path.exists(kept)

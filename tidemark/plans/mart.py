@@ -305,15 +305,17 @@ def stamped(rows: DataFrame, as_of: _dt.date, etl_version: int) -> DataFrame:
 def grid_metrics(star: Star) -> DataFrame:
     """The mart rows without a calculation day: the grid with each promotion's metrics.
 
-    Two passes over the enriched sales: the distinct-count metrics, and the grid cells from
-    which every breakdown is derived. The cells are small (a few rows per promotion and
-    dimension value) and feed four branches, so they are written to the shared work folder
-    once: every branch reads them instead of re-running the star join, and a lost executor
-    costs a re-read, not a recomputation.
+    The star join runs once: the promotion sales are stored with the columns that the metrics
+    and the grid need, numbers and a region each. Two passes read them, one for the distinct
+    counts and one for the grid cells. The cells are small (a few rows per promotion and
+    dimension value) and feed four branches, so they are stored as well; a lost executor costs
+    a re-read, not a recomputation.
     """
     from tidemark.sources.parquet import materialize
 
-    ext = extend_sales(star)
+    ext = materialize(extend_sales(star).where(F.col("promo_id").isNotNull()).select(
+        "promo_id", "sale_date", "quantity", "potential_revenue", "revenue_with_discount", "customer_id", "product_id", "store_id",
+        "category_id", *_CATEGORY_NAMES, "region", "loyalty_level"), "mart_sales")
     lookup = promotion_lookup(star.promotions)
     metrics = promo_metrics(ext, current_shopper_count(star))
     summary = promo_summary_from_metrics(lookup, metrics)
@@ -461,6 +463,13 @@ def load_mart_range(spark: SparkSession, star: Star, table: str, location: str,
     staged once, and their grain and ``analysis_id`` are checked to be unique. Only then does a
     static ``INSERT OVERWRITE ... PARTITION`` replace each day of the range; others stay as they are.
     """
+    from tidemark.sources.parquet import temporary_tables
+
+    with temporary_tables(spark):
+        _load_days(spark, star, table, location, first, last, etl_version)
+
+
+def _load_days(spark: SparkSession, star: Star, table: str, location: str, first: _dt.date, last: _dt.date, etl_version: int) -> None:
     from tidemark.sources.catalog import create_table, replace_partition
     from tidemark.sources.parquet import materialize
 

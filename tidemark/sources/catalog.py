@@ -8,6 +8,9 @@ session was built with Hive support.
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,28 +116,44 @@ def load_files(spark: SparkSession, path: str, name: str) -> int:
     The files are moved (renamed) into the table's folder, as ``LOAD DATA INPATH`` does, so
     the same files cannot be loaded twice; no data is rewritten. Returns the number of files
     moved. The table must be an unpartitioned Parquet table.
+
+    All files are loaded or none. A file whose name the table has already stops the load before
+    anything moves. The moves are noted beside the table's files first; if a load is broken off,
+    the next one for this table finishes it.
     """
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'") \
-        .first()["data_type"]
-    src = jvm.org.apache.hadoop.fs.Path(path)
-    dst = jvm.org.apache.hadoop.fs.Path(location)
-    fs = src.getFileSystem(conf)
-    dst_fs = dst.getFileSystem(conf)
-    if not dst_fs.exists(dst):
-        dst_fs.mkdirs(dst)
-    moved = 0
-    for status in fs.listStatus(src):
-        p = status.getPath()
-        fname = p.getName()
-        if not status.isFile() or fname.startswith(("_", ".")):
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(dst, f"loaded-{fname}")
-        if dst_fs.exists(target):
-            raise FileExistsError(f"{target} already loaded")
-        if not fs.rename(p, target):
-            raise OSError(f"could not move {p} into {dst}")
-        moved += 1
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").first()["data_type"]
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    at = lambda folder, *parts: hadoop.Path("/".join([folder.rstrip("/"), *parts]))
+    store = at(location).getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(at(location))
+    finish_loads(spark, location)
+
+    source = at(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in source.listStatus(at(path)) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    clashes = [n for n in names if store.exists(at(location, f"loaded-{n}"))]
+    if clashes:
+        raise FileExistsError(f"already loaded into {name}, nothing moved: {clashes}")
+    if names:
+        note = at(location, f"_load-{uuid.uuid4().hex}.json")
+        out = store.create(note, False)
+        out.write(json.dumps({"path": path, "names": names}).encode())
+        out.close()
+        finish_loads(spark, location)
     spark.sql(f"REFRESH TABLE {_quote(name)}")
-    return moved
+    return len(names)
+
+
+def finish_loads(spark: SparkSession, location: str) -> None:
+    """Carry out the noted moves that are still open. A finished note is renamed and stays."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    store = hadoop.Path(location).getFileSystem(conf)
+    for note in [s.getPath() for s in store.listStatus(hadoop.Path(location)) if re.fullmatch(r"_load-\w+\.json", s.getPath().getName())]:
+        stream = store.open(note)
+        moves = json.loads(bytes(stream.readAllBytes()))
+        stream.close()
+        for file in moves["names"]:
+            source, target = hadoop.Path(moves["path"], file), hadoop.Path(location, f"loaded-{file}")
+            if not store.exists(target) and not store.rename(source, target):
+                raise OSError(f"could not move {source} to {target}; the next load tries again")
+        store.rename(note, hadoop.Path(location, note.getName().replace("_load-", "_loaded-")))
