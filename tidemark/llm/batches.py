@@ -41,9 +41,3 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.zeros((len(values) + 1, *values.shape[1:]), np.result_type(values.dtype, np.int64 if values.dtype.kind in "iub" else np.float64))
     np.cumsum(values, axis=0, out=total[1:])
     return total[offsets[1:]] - total[offsets[:-1]]
-
-
-def string_batch(**columns) -> pa.RecordBatch:
-    """A record batch from named arrays or lists."""
-    return pa.RecordBatch.from_arrays([c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c) for c in columns.values()],
-                                      names=list(columns))
