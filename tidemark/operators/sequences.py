@@ -60,3 +60,21 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], pre
     drop = ["__seg", "__rn", "__last", "__from_prev", "__from_next", "__first_seg"] + \
         [f"__lag_{c}" for c in prev_cols] + [f"__lead_{c}" for c in next_cols]
     return out.drop(*drop)
+
+
+def with_maximum_before(df: DataFrame, order: Sequence[str], value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add the greatest ``value`` of all earlier rows of the whole table, in ``order``; NULL on the first row.
+
+    The rows are range partitioned into segments that follow each other. Each segment is sorted by
+    its own task; what came before a segment is the greatest value of the earlier ones, one
+    number each. ``order`` should be unique; rows that are equal in it count in any order.
+    """
+    from tidemark.sources.parquet import materialize
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segments = materialize(df.repartitionByRange(n, *order).withColumn("__seg", F.spark_partition_id()), "segments")
+    earlier = Window.orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
+    carried = segments.groupBy("__seg").agg(F.max(value).alias("__max")).select("__seg", F.max("__max").over(earlier).alias("__carried"))
+    inside = Window.partitionBy("__seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = segments.withColumn("__inside", F.max(value).over(inside)).join(carried, "__seg")
+    return rows.withColumn(name, F.greatest("__inside", "__carried")).drop("__seg", "__inside", "__carried")

@@ -57,3 +57,11 @@ FROM (SELECT "timestamp", regexp_replace(decode(value), '^\\s+|\\s+$', '', 'g')
       FROM sale_messages WHERE topic = 'numbers')
 GROUP BY ALL
 """
+
+SALE_LATENESS_SQL = f"""
+WITH arrived AS (SELECT amount, epoch(event_time) - coalesce(max(epoch(event_time)) OVER (
+                          ORDER BY broker_time, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), epoch(event_time)) AS ahead
+                 FROM (SELECT broker_time, "partition", "offset", {_FIELDS} FROM {_DECODED}) WHERE event_time IS NOT NULL)
+SELECT delay_seconds, count(ahead) AS late_messages, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS late_amount
+FROM (VALUES (10), (30), (60), (300), (900), (3600)) AS d(delay_seconds) LEFT JOIN arrived ON -ahead > delay_seconds GROUP BY delay_seconds
+"""
