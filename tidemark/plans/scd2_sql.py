@@ -58,3 +58,16 @@ SELECT 'source_extracts' AS table_name, m.extract_at AS run_at,
 FROM marks m LEFT JOIN rows r ON r.extract_at = m.extract_at AND r.ts > m.mark_before
 GROUP BY m.extract_at, m.mark_after
 """
+
+# Over a view ``history`` and the extracts: every version on every day that it covers the start or end of.
+STATUS_MOVEMENTS_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(min(CAST(extract_at AS DATE)), max(CAST(extract_at AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+              FROM source_extracts),
+live AS (SELECT * FROM history WHERE deleted_flg = 'N'),
+ends AS (SELECT day, id, val, TRUE AS a, FALSE AS b FROM days JOIN live ON day BETWEEN effective_from AND effective_to
+         UNION ALL SELECT day, id, val, FALSE, TRUE FROM days JOIN live ON day + INTERVAL 1 DAY BETWEEN effective_from AND effective_to),
+held AS (SELECT day, id, val, bool_or(a) AS a, bool_or(b) AS b FROM ends GROUP BY day, id, val)
+SELECT day, val AS status, count(*) FILTER (WHERE a) AS keys_at_start, count(*) FILTER (WHERE b AND NOT a) AS keys_entered,
+       count(*) FILTER (WHERE a AND NOT b) AS keys_left, count(*) FILTER (WHERE b) AS keys_at_end
+FROM held GROUP BY day, val
+"""
