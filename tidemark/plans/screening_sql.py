@@ -93,3 +93,16 @@ SELECT patient_id, patient_phone, patient_name, COUNT(*) AS results, COUNT(*) FI
        COUNT(DISTINCT analysis_id) FILTER (WHERE NOT is_normal) AS abnormal_tests
 FROM full_report GROUP BY ALL
 """
+
+_SPELLED_POSITIVE = "('Положительный', 'Положительно', 'Положит.', 'Пол', '+')"
+
+LAB_CALL_LIST_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM lab_results WHERE sheet = 'hard'), t AS ({LAB_TEST_RANGES_SQL}),
+abnormal AS (SELECT med_id, workbook, count(*) AS n FROM r JOIN t ON r.an_id = t.id
+             WHERE (is_simple = 'N' AND ({local_number_sql('an_value')} > max_value OR {local_number_sql('an_value')} < min_value))
+                OR (is_simple = 'Y' AND an_value IN {_SPELLED_POSITIVE}) GROUP BY ALL),
+counted AS (SELECT med_id, workbook, sum(n) OVER (PARTITION BY med_id ORDER BY workbook) AS total FROM abnormal)
+SELECT person_id AS patient_id, phone AS patient_phone, p.name AS patient_name, workbook, CAST(total AS BIGINT) AS abnormal_results
+FROM (SELECT * FROM counted WHERE total >= 2 QUALIFY row_number() OVER (PARTITION BY med_id ORDER BY workbook) = 1)
+JOIN (SELECT DISTINCT * FROM people) p ON med_id = person_id
+"""
