@@ -164,3 +164,15 @@ def test_load_joins_the_sales_once_and_leaves_no_work_tables(spark, tmp_path, mo
     mart.load_mart_day(spark, star, "mart_probe", str(tmp_path / "mart"), dt.date(2025, 1, 15), 1)
     assert len(joined) == 1 and folders() == before
     spark.sql("DROP TABLE mart_probe")
+
+
+def test_backfill_with_repeated_keys_publishes_nothing(spark, tmp_path, monkeypatch):
+    # A key that is unique on the first day of the range only.
+    from pyspark.sql import functions as F
+
+    key = mart.grain_key
+    monkeypatch.setattr(mart, "grain_key", lambda cols: F.when(F.col("calculation_date") == dt.date(2025, 1, 1), key(cols)).otherwise(F.lit(7)))
+    with pytest.raises(ValueError, match="not unique"):
+        mart.load_mart_range(spark, mart.read_star(spark, data_dir("sf0.001")), "mart_clash", str(tmp_path / "mart"),
+                             dt.date(2025, 1, 1), dt.date(2025, 1, 2), 1)
+    assert not spark.catalog.tableExists("mart_clash")

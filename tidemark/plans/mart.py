@@ -295,7 +295,7 @@ def mart_rows(star: Star, as_of: _dt.date, etl_version: int) -> DataFrame:
     return stamped(grid_metrics(star), as_of, etl_version)
 
 
-def stamped(rows: DataFrame, as_of: _dt.date, etl_version: int) -> DataFrame:
+def stamped(rows: DataFrame, as_of: _dt.date | Column, etl_version: int) -> DataFrame:
     """Mart rows with their calculation day, job version and the key hashed from the grain."""
     rows = rows.withColumn("calculation_date", F.lit(as_of).cast("date")) \
                .withColumn("etl_version", F.lit(etl_version).cast("int"))
@@ -473,21 +473,20 @@ def _load_days(spark: SparkSession, star: Star, table: str, location: str, first
     from tidemark.sources.catalog import create_table, replace_partition
     from tidemark.sources.parquet import materialize
 
-    staged = materialize(grid_metrics(star), "mart_staging")
     days = [first + _dt.timedelta(days=k) for k in range((last - first).days + 1)]
     if not days:
         raise ValueError(f"the range from {first} to {last} holds no day")
+    staged = materialize(grid_metrics(star), "mart_staging")
+    # The day is part of the hashed key, so the rows of every day are checked, in one job, before the first is published.
+    rows = stamped(staged.withColumn("day", F.explode(F.lit(days))), F.col("day"), etl_version)
+    check = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*GRAIN)).alias("grains"),
+                     F.count_distinct("analysis_id").alias("ids")).first()
+    if not check["n"] == check["grains"] == check["ids"]:
+        raise ValueError(f"mart grain is not unique from {first} to {last}; nothing published")
+    create_table(spark, table, rows.schema, fmt="parquet", location=location, partitioned_by=["calculation_date"],
+                 comments={"analysis_id": "hash of the grain", "calculation_date": "day of calculation"})
     for day in days:
-        rows = stamped(staged, day, etl_version)
-        if day == first:
-            check = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*GRAIN)).alias("grains"),
-                             F.count_distinct("analysis_id").alias("ids")).first()
-            if not check["n"] == check["grains"] == check["ids"]:
-                raise ValueError(f"mart grain is not unique from {first} to {last}; nothing published")
-            create_table(spark, table, rows.schema, fmt="parquet", location=location,
-                         partitioned_by=["calculation_date"],
-                         comments={"analysis_id": "hash of the grain", "calculation_date": "day of calculation"})
-        replace_partition(spark, rows.drop("calculation_date"), table, "calculation_date", day)
+        replace_partition(spark, stamped(staged, day, etl_version).drop("calculation_date"), table, "calculation_date", day)
 
 
 def load_mart_day(spark: SparkSession, star: Star, table: str, location: str, as_of: _dt.date,
