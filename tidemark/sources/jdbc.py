@@ -37,7 +37,7 @@ def key_bounds(df: DataFrame, column: str) -> tuple[int | None, int | None]:
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                options: Mapping[str, str] | None = None, batch_size: int = 10_000,
                truncate: bool = True) -> None:
-    """Bulk-load rows into a database table, bound by column position, in batches sent from
+    """Bulk-load rows into a database table, columns matched by name, in batches sent from
     the executors. ``overwrite`` empties the table first (``truncate`` keeps its definition)."""
     (df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table)
      .option("batchsize", str(batch_size)).option("truncate", str(truncate).lower())
