@@ -170,3 +170,42 @@ def test_init_publishes_the_starting_state(spark, tmp_path):
     assert store.history().count() == 0
     store.load(_source(spark, [(1, "a", _jan(1, 10))]), _jan(1, 12))
     assert store.current_run() == 1 and store.state_log().count() == 1
+
+
+def test_open_versions_stay_in_their_buckets(spark, tmp_path, monkeypatch):
+    """Only source rows are shuffled; a change of the number of buckets costs one shuffle and no row."""
+    plans = []
+    planned = scd2.scd2_run
+
+    def kept(*args):
+        out = planned(*args)
+        plans.append(out.versions._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(scd2, "scd2_run", kept)
+    schema = "id bigint, val string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"
+    days = [[(k, f"v{k}" if k % day else "new", _jan(day if k % day == 0 else 1, 10)) for k in range(60) if k % 7 != day] for day in (1, 2, 3, 4)]
+    stores = {name: scd2.HistoryStore(spark, str(tmp_path / name), scd2.HistorySpec(), schema, n) for name, n in (("a", 3), ("b", None))}
+    for day, rows in enumerate(days, 1):
+        stores["a"].buckets = 3 if day < 4 else 5
+        # A store that is opened anew finds the number in the state of the last run.
+        stores["b"] = scd2.HistoryStore(spark, stores["b"].root, scd2.HistorySpec(), schema)
+        for store in stores.values():
+            store.load(_source(spark, rows), _jan(day, 12))
+    assert Counter(rows_of(stores["a"].history())) == Counter(rows_of(stores["b"].history()))
+    assert stores["a"].open_buckets(4) == 5 and stores["b"].open_buckets(4) == 4
+    for plan in plans[2:6]:
+        above_both = plan[:plan.index("Union")]
+        assert "Exchange" not in above_both and plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert "Exchange" in plans[6][:plans[6].index("Union")]
+
+
+def test_unchanged_rows_are_copied_without_values(spark, tmp_path, monkeypatch):
+    seen = []
+    planned = scd2.scd2_run
+    monkeypatch.setattr(scd2, "scd2_run", lambda open_rows, source, *rest: seen.append(sorted(rows_of(source))) or planned(open_rows, source, *rest))
+    schema = "id bigint, val string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"
+    store = scd2.HistoryStore(spark, str(tmp_path / "h"), scd2.HistorySpec(), schema)
+    store.load(_source(spark, [(1, "a", _jan(1, 10)), (2, "b", _jan(1, 10))]), _jan(1, 12))
+    store.load(_source(spark, [(1, "a", _jan(1, 10)), (2, "c", _jan(2, 10))]), _jan(2, 12))
+    assert seen[1] == [(1, None, None), (2, "c", _jan(2, 10))]

@@ -9,11 +9,13 @@ Storage (a folder per history, on the shared file system)::
 
     versions/run=N/kind=closed/   versions closed by run N        (immutable once published)
     versions/run=N/kind=open/     every open version after run N  (live rows and tombstones)
-    state/run=N/                  one state row: table, mark, run time, counts; written last
+    state/run=N/                  one state row: table, mark, run time, counts, buckets; written last
     compacted/through=N/          optional: every version closed by runs 1..N, rewritten once
 
 A run reads only the previous open set and the source, never the closed history, so its
-cost grows with the number of keys and changes, not with the length of the history. The
+cost grows with the number of keys and changes, not with the length of the history. Versions lie
+in buckets by key: the next run reads the open ones without a shuffle, and of the source it
+shuffles the keys of all rows, with values only where they changed after the mark. The
 state row is the publish point: a run that fails before writing it leaves no visible trace
 (readers take the newest run with a committed state), and a re-run overwrites the
 unpublished folders. Publishing is a new version, never an overwrite of what readers see.
@@ -23,12 +25,14 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import OPEN_END_TS, START_TS, ntz_literal, whole_seconds
+from tidemark.sources.catalog import bucketed_files
 from tidemark.sources.parquet import read_table
 
 LIVE = "N"
@@ -151,11 +155,12 @@ class RunOutput:
 
 
 def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mark: _dt.datetime,
-             load_ts: _dt.datetime, revive: bool = False) -> RunOutput:
+             load_ts: _dt.datetime, revive: bool = False, buckets: int | None = None) -> RunOutput:
     """Plan one load: the versions it writes and its state row.
 
     ``open_rows`` are the open versions before the run, ``source_raw`` the full extract.
-    The open rows and the source rows are shuffled once, together, by key. Every step after
+    The open rows and the source rows are shuffled once, together, by key; open rows that are
+    read from ``buckets`` stay where they are, and the source rows come to them. Every step after
     that is a window on that partitioning and the plan is a single line, no branches: each
     key's rows are its open row, its eligible changes (one per time) and, if the key left
     the source, a tombstone; chaining them gives the untouched, changed and deleted keys'
@@ -165,10 +170,14 @@ def scd2_run(open_rows: DataFrame, source_raw: DataFrame, spec: HistorySpec, mar
     keys = list(spec.keys)
     tracked = list(spec.tracked)
     source = prepare_source(source_raw, spec)
-    rows = (open_rows.select(*keys, *tracked, "effective_from", "deleted_flg", F.lit(True).alias("is_open"))
-            .unionByName(source.select(*keys, *tracked, F.col(spec.ts).alias("effective_from"),
-                                       F.lit(LIVE).alias("deleted_flg"), F.lit(False).alias("is_open")))
-            .repartition(*keys))
+    before = open_rows.select(*keys, *tracked, "effective_from", "deleted_flg", F.lit(True).alias("is_open"))
+    extract = source.select(*keys, *tracked, F.col(spec.ts).alias("effective_from"),
+                            F.lit(LIVE).alias("deleted_flg"), F.lit(False).alias("is_open"))
+    if buckets:
+        # Spark sees that both are partitioned alike only with the shuffled side first.
+        rows = extract.repartition(buckets, *keys).unionByName(before)
+    else:
+        rows = before.unionByName(extract).repartition(*keys)
     by_key = Window.partitionBy(*keys)
     o_from = F.max(F.when(F.col("is_open"), F.col("effective_from"))).over(by_key)
     o_flg = F.max(F.when(F.col("is_open"), F.col("deleted_flg"))).over(by_key)
@@ -223,14 +232,19 @@ def _any_null(keys: Sequence[str]) -> Column:
 # --------------------------------------------------------------------------- the store
 
 class HistoryStore:
-    """Versioned history folder (see the module docstring for the layout)."""
+    """Versioned history folder (see the module docstring for the layout).
 
-    def __init__(self, spark: SparkSession, root: str, spec: HistorySpec, history_schema: str):
+    Each run writes its versions in ``buckets`` by key; by default as many as the last run, and
+    the first run as many as the session has shuffle partitions. A run after a change of the number
+    shuffles the open rows once."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: HistorySpec, history_schema: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
         self.history_schema = history_schema
-        self._known: tuple[int, _dt.datetime, _dt.datetime] | None = None
+        self.buckets = buckets
+        self._known: tuple[int, _dt.datetime, _dt.datetime, int] | None = None
 
     # -- file-system helpers (Hadoop API, so HDFS and object stores work alike)
     def _fs_path(self, path: str):
@@ -282,6 +296,14 @@ class HistoryStore:
         row = self.state(run).select("max_update_dt", "run_at").first()
         return row["max_update_dt"], row["run_at"]
 
+    def open_buckets(self, run: int) -> int | None:
+        """In how many buckets the open versions of a published run lie; None if in none."""
+        if run == 0:
+            return None
+        if self._known is not None and self._known[0] == run:
+            return self._known[3]
+        return self.state(run).first().asDict().get("buckets")
+
     def _versions(self) -> DataFrame:
         return self.spark.read.schema(self.history_schema + ", run int, kind string").parquet(f"{self.root}/versions")
 
@@ -337,9 +359,9 @@ class HistoryStore:
         """Run one load and publish it; returns the published run number. A run whose
         ``load_ts`` is not after the last published one changes nothing.
 
-        Three jobs: a copy of the source's columns, deleted at the end; the run's versions (open and closed, one write; a version that would end
-        before it starts fails the job before anything is committed), then its state row,
-        which publishes the run.
+        Three jobs: a copy of the source's keys and of the values that changed, deleted at the end;
+        the run's versions (open and closed, one write; a version that would end before it starts
+        fails the job before anything is committed), then its state row, which publishes the run.
         """
         run = self.current_run()
         mark, last_load = self.mark_and_last_load(run)
@@ -348,19 +370,30 @@ class HistoryStore:
         nxt = run + 1
         # The source may gain rows meanwhile: versions and mark both come from this one read of it.
         staged = f"{self.root}/staging/run={nxt}"
-        source_raw.select(*self.spec.keys, *self.spec.tracked, self.spec.ts).write.mode("overwrite").parquet(staged)
+        newer = newer_than_mark(self.spec.ts, mark)
+        source_raw.select(*self.spec.keys, *[F.when(newer, F.col(c)).alias(c) for c in (*self.spec.tracked, self.spec.ts)]) \
+            .write.mode("overwrite").parquet(staged)
         source = self.spark.read.parquet(staged)
-        out = scd2_run(self.open_rows(run), source, self.spec, mark, load_ts, revive)
-        inverted = F.col("effective_to") < F.col("effective_from")
-        versions = out.versions.withColumn("effective_to", F.when(inverted, F.raise_error(
-            F.lit(f"run at {load_ts} would end a version before it starts; not published")))
-            .otherwise(F.col("effective_to")))
-        versions.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/versions/run={nxt}")
-        state = out.state.cache()
+        there = self.open_buckets(run)
+        buckets = self.buckets or there or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        with ExitStack() as names:
+            before = self.open_rows(run)
+            if there == buckets:
+                before = self.spark.table(names.enter_context(bucketed_files(
+                    self.spark, f"{self.root}/versions/run={run}/kind=open", self.history_schema, self.spec.keys, buckets)))
+            out = scd2_run(before, source, self.spec, mark, load_ts, revive, buckets if there == buckets else None)
+            inverted = F.col("effective_to") < F.col("effective_from")
+            versions = out.versions.withColumn("effective_to", F.when(inverted, F.raise_error(
+                F.lit(f"run at {load_ts} would end a version before it starts; not published")))
+                .otherwise(F.col("effective_to")))
+            target = names.enter_context(bucketed_files(
+                self.spark, f"{self.root}/versions/run={nxt}", self.history_schema + ", kind string", self.spec.keys, buckets, ["kind"]))
+            versions.write.insertInto(target, overwrite=True)
+        state = out.state.withColumn("buckets", F.lit(buckets)).cache()
         state.write.mode("overwrite").parquet(f"{self.root}/state/run={nxt}")
         row = state.select("max_update_dt").first()
         state.unpersist()
-        self._known = (nxt, row["max_update_dt"], load_ts)
+        self._known = (nxt, row["max_update_dt"], load_ts, buckets)
         fs, folder = self._fs_path(staged)
         fs.delete(folder, True)
         return nxt

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -84,6 +85,23 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
+@contextmanager
+def bucketed_files(spark: SparkSession, path: str, columns: str, keys: Sequence[str], buckets: int,
+                   partitioned_by: Sequence[str] = ()) -> Iterator[str]:
+    """A table name for the Parquet files in ``path``: what is inserted goes into ``buckets`` by a
+    hash of ``keys``, and plans that read it need no shuffle on them. ``columns`` is a DDL list.
+    The name lasts as long as the block; the files stay."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    listed = lambda cols: ", ".join(f"`{c}`" for c in cols)
+    parts = f" PARTITIONED BY ({listed(partitioned_by)})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} CLUSTERED BY ({listed(keys)}) INTO {buckets} BUCKETS "
+              f"LOCATION {_literal(path)}")
+    try:
+        yield name
+    finally:
+        drop_table(spark, name)
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Insert rows into an existing table by column position (``INSERT INTO``)."""
     df.write.insertInto(name, overwrite=False)
