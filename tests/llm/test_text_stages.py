@@ -7,6 +7,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 
 from tests.conftest import data_dir
@@ -33,7 +34,6 @@ def test_models_give_probabilities_and_reject_noise(spark, odd_texts):
     models = langid.train(rows)
     assert models.languages == ["de", "en"]
     # After any context, the probabilities of all known letters and one unknown add up to one.
-    import numpy as np
 
     letters = [int(x) for x in np.unique(langid._grams(texts + other)[0] & np.uint64(0xFFFF))] + [0x4E00]
     for context in ("the", " ca", "xyz"):
@@ -182,3 +182,19 @@ def test_common_subsequence_against_the_textbook_table():
             for k, y in enumerate(b):
                 row[k + 1] = last[k] + 1 if x == y else max(last[k + 1], row[k])
         assert decontamination.common_subsequence(a, b) == row[-1]
+
+
+def test_altered_copies_of_items_of_any_length(spark):
+    """Made-up words, as frequent as words are in prose. A sixth of each copied item is replaced."""
+    draw = np.random.default_rng(5)
+    weights = 1 / np.arange(5, 6005)
+    said = lambda n: [f"w{k}" for k in draw.choice(6000, n, p=weights / weights.sum())]
+    items = [said(n) for n in (20, 60, 65, 130, 300, 800) for _ in range(8)]
+    docs = [said(400) for _ in range(300)]
+    for item in items:
+        copy = [w if keep else "other" for w, keep in zip(item, draw.random(len(item)) > 0.17)]
+        docs.append(said(int(draw.integers(0, 90))) + copy + said(50))
+    found = decontamination.benchmark_leaks(
+        spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string").repartition(4),
+        spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string"), covered=0.7)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(300 + k, k) for k in range(len(items))}

@@ -6,7 +6,8 @@ an item; the final check reads all words. A randomised
 singular value decomposition of all passages gives every word a place in a latent space: each
 partition multiplies its passages with a random matrix and back, the products are summed, and
 the decomposition of their sum needs one row per benchmark word. Passages near an item by cosine
-are candidates.
+are candidates. Items of more than ``PART`` words are searched by equal parts, since a passage holds
+too little of them to be near the whole.
 
 A candidate leaks an item if the longest common subsequence of the item and a stretch of the
 document of little more than its length covers most of the item's words, in order. Where it
@@ -37,9 +38,10 @@ from tidemark.llm.scratch import Scratch
 
 PASSAGE = 32
 STEP = PASSAGE // 2
+PART = 2 * PASSAGE
 DIMENSIONS = 96
 TERM_BYTES = 16 << 20
-LEAST_WORDS = 8  # of an item, however frequent they are
+LEAST_WORDS = 8  # of an item or part, however frequent they are
 BLOCK = 256  # words whose rows of a partial product travel together
 _TO_WORDS = {c: 32 for c in range(128) if not chr(c).isalnum()}
 
@@ -55,6 +57,9 @@ class Item:
     terms: np.ndarray
     answer: list[int]
 
+    def parts(self) -> list[np.ndarray]:
+        return np.array_split(self.terms, -(-len(self.terms) // PART))
+
 
 def _terms(rows: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
     """(doc_id, terms): each text's words as 32-bit numbers; 0 for words that no item has."""
@@ -225,8 +230,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
                     answer: str | None = None, cosine: float = 0.45, covered: float = 0.8, paraphrased: float = 0.6, answer_words: int = 5, frequent: float = 0.01) -> DataFrame:
     """(doc_id, item_id, coverage, answered): every document with each item that it leaks.
 
-    Words in more than ``frequent`` of all steps are left out of the search, as long as an item
-    keeps a few others.
+    Words in more than ``frequent`` of all steps are left out of the search, as long as an item, or
+    each part of a long one, keeps a few others.
     The benchmark is a query set that fits one machine; documents are never collected."""
     spark = docs.sparkSession
     listed = benchmark.select(F.col(item_id).cast("long"), F.col(item_text), F.col(answer) if answer else F.lit(None).cast("string")).toArrow()
@@ -244,18 +249,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     terms, _ = Scratch(spark, "decontamination").put(_terms(rows, vocabulary))
     found, steps = _frequencies(terms, len(vocabulary) + 1)
     idf = np.log((1 + steps) / (1 + found))
-    # Frequent words say little; an item keeps its rarest ones all the same.
+    # Frequent words say little; a part keeps its rarest ones all the same.
     used = found <= frequent * steps
-    for item in items:
-        used[sorted(set(item.terms.tolist()), key=lambda t: found[t])[:LEAST_WORDS]] = True
+    parts = [(k, part) for k, item in enumerate(items) for part in item.parts()]
+    for _, part in parts:
+        used[sorted(set(part.tolist()), key=lambda t: found[t])[:LEAST_WORDS]] = True
     idf[~used] = idf[0] = 0
     vectors = latent_vectors(terms, idf)
-    targets = np.stack([vectors[i.terms].sum(axis=0) for i in items])
+    targets = np.stack([vectors[part].sum(axis=0) for _, part in parts])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-12)
-    shared = spark.sparkContext.broadcast((vectors, targets, items, idf > 0))
+    shared = spark.sparkContext.broadcast((vectors, targets, np.array([k for k, _ in parts]), items, idf > 0))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, goals, wanted, used = shared.value
+        places, goals, owner, wanted, used = shared.value
         present = np.zeros(len(used), bool)
         for batch in text_slices(batches, "terms", TERM_BYTES):
             steps = _Steps.of(batch.column(1), used)
@@ -267,7 +273,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
             checked: dict[tuple[int, int], int] = {}
             for a in range(0, len(begin), 1 << 14):
                 near = passages[a:a + (1 << 14)] @ goals.T >= cosine * lengths[a:a + (1 << 14), None]
-                row, item = np.nonzero(near)
+                row, part = np.nonzero(near)
+                # An item that several of its parts name counts once for a passage.
+                item = owner[part]
+                once = np.append(True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]))[:len(row)]
+                row, item = row[once], item[once]
                 step = begin[a + row]
                 doc = np.searchsorted(steps.first, step, "right") - 1
                 middle = (step - steps.first[doc] + 1) * STEP
