@@ -3,7 +3,7 @@ raw tables (``lab_results``, ``lab_tests``, ``people``)."""
 
 from __future__ import annotations
 
-from tidemark.plans.screening import HIGH, LABEL_SPELLINGS, LOW, NEGATIVE, NORMAL
+from tidemark.plans.screening import HIGH, LOW, NEGATIVE, NORMAL
 
 
 def local_number_sql(c: str) -> str:
@@ -13,7 +13,13 @@ def local_number_sql(c: str) -> str:
             f"AND isfinite({v}) THEN {v} END)")
 
 
-_MAPPING = "(VALUES " + ", ".join(f"('{k}', '{v}')" for k, v in LABEL_SPELLINGS.items()) + ") AS m(raw_value, clean_value)"
+# Stated here as well as in the queries, so that a wrong spelling in either shows.
+_MAPPING = """(VALUES
+  ('Положительный', 'Положительный'), ('Отрицательный', 'Отрицательный'),
+  ('Положительно', 'Положительный'), ('Отрицательно', 'Отрицательный'),
+  ('Положит.', 'Положительный'), ('Отриц.', 'Отрицательный'),
+  ('Пол', 'Положительный'), ('Отр', 'Отрицательный'),
+  ('+', 'Положительный'), ('-', 'Отрицательный')) AS m(raw_value, clean_value)"""
 
 LAB_TEST_RANGES_SQL = f"""
 SELECT id, name, is_simple, {local_number_sql('min_value')} AS min_value, {local_number_sql('max_value')} AS max_value
